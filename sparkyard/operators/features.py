@@ -8,7 +8,7 @@ totals, so no single task sorts the whole table.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,30 +80,41 @@ def impute_value(train: DataFrame, column: str, strategy: str = "mean"):
     raise ValueError(strategy)
 
 
-def unpivot_fields(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Long form ``(keep..., field, value)`` of several columns, values as text."""
+def _field_map(fields) -> dict[str, str]:
+    return dict(fields) if isinstance(fields, Mapping) else {f: f for f in fields}
+
+
+def unpivot_fields(df: DataFrame, fields: Sequence[str] | Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """Long form ``(keep..., field, value)`` of several columns, values as text.
+
+    ``fields`` lists columns, or maps a field label to the column holding its values.
+    """
+    fm = _field_map(fields)
     return df.select(*keep, F.explode(F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields])).alias("_u")
+        F.struct(F.lit(f).alias("field"), F.col(c).cast("string").alias("value")) for f, c in fm.items()])).alias("_u")
     ).select(*keep, "_u.field", "_u.value")
 
 
-def dummy_catalog(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+def dummy_catalog(df: DataFrame, fields: Sequence[str] | Mapping[str, str]) -> DataFrame:
     """One row per dummy ``field_value`` with the number of rows it marks (NULL gives none)."""
     long = unpivot_fields(df, fields).filter(F.col("value").isNotNull())
     return long.groupBy("field", "value").agg(F.count(F.lit(1)).alias("rows")).select(
         F.concat_ws("_", "field", "value").alias("dummy"), "field", "value", "rows")
 
 
-def add_dummies(df: DataFrame, catalog: DataFrame, limit: int = DUMMY_VALUE_LIMIT) -> tuple[DataFrame, list[str]]:
+def add_dummies(df: DataFrame, catalog: DataFrame, fields: Sequence[str] | Mapping[str, str] | None = None,
+                limit: int = DUMMY_VALUE_LIMIT) -> tuple[DataFrame, list[str]]:
     """Add one 0/1 column per catalogue entry; refuses vocabularies above ``limit``."""
+    fm = _field_map(fields) if fields is not None else {}
     if catalog.limit(limit + 1).count() > limit:
         raise ValueError(f"more than {limit} dummy values")
     entries = sorted((r["dummy"], r["field"], r["value"]) for r in catalog.select("dummy", "field", "value").collect())
-    cols = [F.coalesce((F.col(f).cast("string") == F.lit(v)), F.lit(False)).cast("int").alias(d) for d, f, v in entries]
+    cols = [F.coalesce((F.col(fm.get(f, f)).cast("string") == F.lit(v)), F.lit(False)).cast("int").alias(d)
+            for d, f, v in entries]
     return df.select("*", *cols), [d for d, _, _ in entries]
 
 
-def dummy_label_correlation(df: DataFrame, fields: Sequence[str], label: str) -> DataFrame:
+def dummy_label_correlation(df: DataFrame, fields: Sequence[str] | Mapping[str, str], label: str) -> DataFrame:
     """Pearson (phi) correlation of every dummy with a 0/1 label, from counts only.
 
     ``r = (n n_dy - n_d n_y) / sqrt(n_d (n - n_d) n_y (n - n_y))``; NULL when either side

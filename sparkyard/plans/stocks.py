@@ -28,7 +28,7 @@ GROWTH_HORIZONS = [1, 3, 7, 30, 90, 252, 365]
 GROWTH_COLUMNS = [f"growth_{n}d" for n in GROWTH_HORIZONS]
 PRICE_COLUMNS = ["open", "high", "low", "close", "adj_close", "dividends", "volume"]
 # Categorical fields that become dummies: (dummy prefix, source column).
-DUMMY_FIELDS = {"Month": "Month", "Weekday": "Weekday", "Ticker": "Ticker", "ticker_type": "ticker_type",
+DUMMY_FIELDS = {"Month": "cat_month_name", "Weekday": "cat_weekday", "Ticker": "ticker", "ticker_type": "ticker_type",
                 "month_wom": "month_wom"}
 # Hand-written rules predicting positive five-row growth, as SQL predicates.
 RULES = {"pred0_manual_cci": "cci > 200", "pred1_manual_prev_g1": "growth_1d > 1"}
@@ -167,16 +167,15 @@ def temporal_split_assign(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_categoricals(f: DataFrame) -> DataFrame:
-    return f.withColumns({"Month": S.month_name("trade_date"), "Weekday": F.col("weekday").cast("string"),
-                          "Ticker": F.col("ticker")})
+    return f.withColumns({"cat_month_name": S.month_name("trade_date"), "cat_weekday": F.col("weekday").cast("string")})
 
 
 def stock_dummies(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue of one-hot dummies of the categorical fields, with rows marked by each;
     the dummy columns are added to the written feature table."""
     f = with_categoricals(growth_features(bars(spark, root)))
-    catalog = FE.dummy_catalog(f, list(DUMMY_FIELDS)).cache()
-    wide, _ = FE.add_dummies(f, catalog)
+    catalog = FE.dummy_catalog(f, DUMMY_FIELDS).cache()
+    wide, _ = FE.add_dummies(f, catalog, DUMMY_FIELDS)
     loads.commit(wide, f"{job_dir(spark, 'stock_features_dummies')}/features")
     return catalog.select("dummy", "field", "rows")
 
@@ -184,7 +183,7 @@ def stock_dummies(spark: SparkSession, root: str) -> DataFrame:
 def dummy_target_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Dummies ranked by absolute correlation with the positive-growth label."""
     f = with_categoricals(growth_features(bars(spark, root)))
-    corr = FE.dummy_label_correlation(f, list(DUMMY_FIELDS), LABEL).withColumn("abs_corr", F.abs("corr"))
+    corr = FE.dummy_label_correlation(f, DUMMY_FIELDS, LABEL).withColumn("abs_corr", F.abs("corr"))
     w = Window.orderBy(F.col("abs_corr").desc_nulls_last(), F.col("dummy"))
     return corr.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -243,8 +242,8 @@ NUMERIC_FEATURES = [*GROWTH_COLUMNS, "cci", "year", "month", "weekday"]
 def feature_pipeline(label: str = LABEL) -> list:
     """Indexers and one-hot encoders for the categorical fields plus the numeric columns."""
     stages, encoded = [], []
-    for field in DUMMY_FIELDS:
-        idx = StringIndexer(inputCol=field, outputCol=f"_{field}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
+    for field, column in DUMMY_FIELDS.items():
+        idx = StringIndexer(inputCol=column, outputCol=f"_{field}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
         enc = OneHotEncoder(inputCol=f"_{field}_idx", outputCol=f"_{field}_vec", dropLast=False)
         stages += [idx, enc]
         encoded.append(f"_{field}_vec")
