@@ -26,8 +26,8 @@ def safe_cast(c: ColumnOrName, data_type: str) -> Column:
     """Cast that yields NULL on a bad value; integer targets go through decimal so '1.0' works."""
     c = col(c)
     if data_type in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
-        return F.try_cast(F.try_cast(c, "decimal(38,10)"), data_type)
-    return F.try_cast(c, data_type)
+        return c.try_cast("decimal(38,10)").try_cast(data_type)
+    return c.try_cast(data_type)
 
 
 def row_fingerprint(cols: Sequence[ColumnOrName]) -> Column:
@@ -95,7 +95,7 @@ def parse_date(c: ColumnOrName, formats: Sequence[str] = ("MMM d, yyyy", "MM/dd/
 def parse_number(c: ColumnOrName, percent: bool = False) -> Column:
     """Strip '$', '%' and thousands separators; '-' and junk become NULL; percent divides by 100."""
     cleaned = F.regexp_replace(F.trim(col(c)), r"[$,%\s]", "")
-    value = F.try_cast(cleaned, "double")
+    value = cleaned.try_cast("double")
     return value / 100.0 if percent else value
 
 
