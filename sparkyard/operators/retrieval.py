@@ -139,16 +139,21 @@ def hyperplanes(dim: int, tables: int, bits: int, seed: int) -> np.ndarray:
 
 
 def simhash_buckets(vec: Column, planes: np.ndarray) -> Column:
-    """Array of one bucket id per table: the sign pattern of the vector against its planes."""
-    buckets = []
-    for t in range(planes.shape[0]):
-        code = F.lit(0)
-        for j in range(planes.shape[1]):
-            h = F.array(*[F.lit(float(x)) for x in planes[t, j]])
-            side = F.aggregate(F.zip_with(vec, h, lambda a, c: a * c), F.lit(0.0), lambda acc, v: acc + v) >= 0
-            code = code + F.when(side, F.lit(1 << j)).otherwise(F.lit(0))
-        buckets.append(F.struct(F.lit(t).alias("lsh_table"), code.alias("lsh_bucket")))
-    return F.array(*buckets)
+    """Array of one bucket id per table: the sign pattern of the vector against the
+    table's planes, computed as one matrix product per Arrow batch."""
+    tables, bits, _ = planes.shape
+    flat = planes.reshape(tables * bits, -1)
+    weights = (1 << np.arange(bits)).astype(np.int64)
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def codes(v: pd.Series) -> pd.Series:
+        if len(v) == 0:
+            return pd.Series([], dtype=object)
+        m = np.vstack(v.to_numpy()).astype(np.float64)
+        signs = (m @ flat.T >= 0).reshape(len(m), tables, bits)
+        return pd.Series(list((signs * weights).sum(axis=2).astype(np.int32)))
+
+    return F.transform(codes(vec), lambda c, t: F.struct(t.alias("lsh_table"), c.alias("lsh_bucket")))
 
 
 def approximate_cosine_top_k(queries: DataFrame, docs: DataFrame, k: int, dim: int, tables: int = 24, bits: int = 4,
