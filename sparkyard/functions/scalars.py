@@ -65,7 +65,8 @@ def concat_key(cols: Sequence[ColumnOrName], sep: str = "_") -> Column:
 def from_epoch_nanos(c: ColumnOrName) -> Column:
     """Integer epoch nanoseconds to a zone-less timestamp (microsecond precision)."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.floor(col(c) / 1000).cast("long"), epoch)
+    micros = F.floor(col(c).cast("decimal(20,0)") / F.lit(1000)).cast("long")
+    return F.timestamp_add("MICROSECOND", micros, epoch)
 
 
 def ntz_to_utc_timestamp(c: ColumnOrName) -> Column:

@@ -327,7 +327,7 @@ def interval_trip_report(spark: SparkSession, root: str, start: str = "2024-02-0
 
 # --- reference SQL (DuckDB, tables registered as views under their names) -----------
 
-_GREEN_TS = "make_timestamp(CAST(floor(lpep_pickup_datetime / 1000) AS BIGINT))"
+_GREEN_TS = "make_timestamp(lpep_pickup_datetime // 1000)"
 
 SHORT_TRIP_COUNT_SQL = f"""
 WITH g AS (SELECT trip_distance d FROM green_trips
@@ -436,7 +436,7 @@ WITH i AS (
   SELECT tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime, PULocationID AS pu,
          DOLocationID AS do_, fare_amount, CAST(payment_type AS INT) AS payment_type, 'yellow' AS taxi_type FROM yellow_trips
   UNION ALL
-  SELECT {_GREEN_TS}, make_timestamp(CAST(floor(lpep_dropoff_datetime / 1000) AS BIGINT)), PULocationID, DOLocationID,
+  SELECT {_GREEN_TS}, make_timestamp(lpep_dropoff_datetime // 1000), PULocationID, DOLocationID,
          fare_amount, CAST(payment_type AS INT), 'green' FROM green_trips
 ), s AS (
   SELECT * FROM (
