@@ -197,3 +197,26 @@ def logistic_weight_names(model, categorical: Sequence[str], numeric: Sequence[s
     for c, idx in zip(categorical, indexers):
         names += [f"{c}={v}" for v in idx.labels]
     return names
+
+
+# Threshold candidates per continuous feature for the tree learners.
+TREE_MAX_BINS = 128
+
+
+def probability_tree(label: str, depth: int, seed: int = 1, features: str = "features"):
+    """A tree whose prediction is the positive-class probability of a 0/1 label.
+
+    Variance impurity on a 0/1 label is proportional to Gini impurity, so the splits are
+    those of a Gini classification tree; the leaf mean is the class-1 share. Unlike
+    MLlib's classifier, sibling leaves of the same majority class are not merged, so the
+    probabilities keep their resolution for ranking metrics.
+    """
+    from pyspark.ml.regression import DecisionTreeRegressor
+    return DecisionTreeRegressor(featuresCol=features, labelCol=label, maxDepth=depth, maxBins=TREE_MAX_BINS, seed=seed)
+
+
+def probability_forest(label: str, trees: int, depth: int, seed: int = 42, features: str = "features"):
+    """Random forest of probability trees (bootstrap rows, sqrt of the features per split)."""
+    from pyspark.ml.regression import RandomForestRegressor
+    return RandomForestRegressor(featuresCol=features, labelCol=label, numTrees=trees, maxDepth=depth,
+                                 maxBins=TREE_MAX_BINS, featureSubsetStrategy="sqrt", seed=seed)

@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -243,15 +241,15 @@ def tree_features(train: DataFrame):
 
 
 def subscription_tree_depths(spark: SparkSession, root: str, depths=(1, 2, 3, 4, 5, 6, 10, 15, 20)) -> DataFrame:
-    """Validation ROC AUC of decision trees of several depths."""
+    """Validation ROC AUC of decision trees of several depths (leaf class shares as scores)."""
     rows = bank(spark, root)
     enc = tree_features(rows.filter(~is_validation()))
     data = enc.transform(ML.logistic_inputs(rows, NUMERIC)).select("contact_id", "features", LABEL).cache()
     train, val = data.filter(~is_validation()), data.filter(is_validation())
     scored = None
     for d in depths:
-        model = DecisionTreeClassifier(featuresCol="features", labelCol=LABEL, maxDepth=d, seed=1).fit(train)
-        s = model.transform(val).select(F.lit(d).alias("depth"), LABEL, vector_to_array("probability")[1].alias("p1"))
+        model = ML.probability_tree(LABEL, d).fit(train)
+        s = model.transform(val).select(F.lit(d).alias("depth"), LABEL, F.col("prediction").alias("p1"))
         scored = s if scored is None else scored.unionByName(s)
     return M.roc_auc(scored, LABEL, "p1", by=["depth"]).select(F.col("depth").cast("int"), "auc")
 

@@ -9,15 +9,14 @@ the forward return and the indicator.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkyard.functions import scalars as S
 from sparkyard.operators import features as FE
 from sparkyard.operators import loads
+from sparkyard.operators import models as ML
 from sparkyard.operators import metrics as M
 from sparkyard.operators import timeseries as TS
 from sparkyard.operators.ordered import exact_quantiles
@@ -257,14 +256,14 @@ def model_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _positive_probability(pred: DataFrame) -> DataFrame:
-    return pred.withColumn("p1", vector_to_array("probability")[1])
+    return pred.withColumn("p1", F.col("prediction"))
 
 
 def stock_direction_forest(spark: SparkSession, root: str, trees: int = 200, depth: int = 17) -> DataFrame:
     """Random forest on train and validation rows; test precision per probability threshold."""
     rows = model_rows(spark, root).cache()
     fit_rows = rows.filter(F.col("split") != "test")
-    forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features", numTrees=trees, maxDepth=depth, seed=42)
+    forest = ML.probability_forest(LABEL, trees, depth)
     model = Pipeline(stages=feature_pipeline() + [forest]).fit(fit_rows)
     base = job_dir(spark, "stock_forest")
     model.write().save(f"{base}/model")
@@ -285,7 +284,7 @@ def stock_tree_depth_search(spark: SparkSession, root: str, depths=range(1, 21))
     train, val = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "validation")
     results = []
     for d in depths:
-        tree = DecisionTreeClassifier(labelCol=LABEL, featuresCol="features", maxDepth=d, seed=42).fit(train)
+        tree = ML.probability_tree(LABEL, d, seed=42).fit(train)
         pred = _positive_probability(tree.transform(val)).withColumn("pred", (F.col("p1") >= 0.5).cast("int"))
         m = M.confusion_metrics(pred, LABEL, ["pred"]).first()
         results.append((d, float(m["precision"])))
@@ -297,7 +296,7 @@ def stock_tree_depth_search(spark: SparkSession, root: str, depths=range(1, 21))
 def uniquely_correct_count(spark: SparkSession, root: str, depth: int = 10) -> DataFrame:
     """Per split: rows, and positive rows a depth-10 tree gets right while every rule is wrong."""
     rows = model_rows(spark, root)
-    tree = DecisionTreeClassifier(labelCol=LABEL, featuresCol="features", maxDepth=depth, seed=42)
+    tree = ML.probability_tree(LABEL, depth, seed=42)
     model = Pipeline(stages=feature_pipeline() + [tree]).fit(rows.filter(F.col("split") != "test"))
     pred = _positive_probability(model.transform(rows)).withColumn("pred5_clf_10", (F.col("p1") >= 0.5).cast("int"))
     y = F.col(LABEL)

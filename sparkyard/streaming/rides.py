@@ -180,10 +180,9 @@ def ride_stream_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # --- windows --------------------------------------------------------------------------
 
-def valid_events(spark: SparkSession, root: str, control: str) -> DataFrame:
+def valid_events(log: DataFrame, control_stream: DataFrame) -> DataFrame:
     """Valid decoded events of the log plus the control stream, with the watermark."""
-    log = read_ride_log(spark, root, "ride_messages.parquet").unionByName(marker_stream(spark, control))
-    events = decode(log).filter("valid")
+    events = decode(log.unionByName(control_stream)).filter("valid")
     return events.withWatermark("event_time", WATERMARK)
 
 
@@ -199,17 +198,35 @@ def upsert_writer(spark: SparkSession, table: str, key: list[str]):
     return write
 
 
-def run_windowed(spark: SparkSession, root: str, name: str, build, key: list[str], mode: str) -> DataFrame:
-    base = job_dir(spark, name)
+def windowed_job(spark: SparkSession, log: DataFrame, base: str, build, key: list[str], mode: str,
+                 close: bool = True) -> DataFrame:
+    """Run a windowed aggregation of the log into a keyed table under ``base``.
+
+    The query uses one checkpoint folder, so running it again over a grown log resumes
+    after the last processed file. With ``close`` the end-of-input marker is appended
+    and a second run emits the windows still open.
+    """
     control, table = f"{base}/_control", f"{base}/result"
-    spark.createDataFrame([], RIDE_MESSAGES).write.parquet(control)
-    query = build(valid_events(spark, root, control)).writeStream.outputMode(mode).foreachBatch(
-        upsert_writer(spark, table, key)).option("checkpointLocation", f"{base}/_checkpoints/{name}")
+    if not loads.table_versions(spark, control) and not _exists(spark, control):
+        spark.createDataFrame([], RIDE_MESSAGES).write.parquet(control)
+    query = build(valid_events(log, marker_stream(spark, control))).writeStream.outputMode(mode).foreachBatch(
+        upsert_writer(spark, table, key)).option("checkpointLocation", f"{base}/_checkpoints/result")
     _run(query)
-    close_stream(spark, control)
-    _run(query)
-    result = loads.read_latest(spark, table)
-    return result
+    if close:
+        close_stream(spark, control)
+        _run(query)
+    return loads.read_latest(spark, table)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def run_windowed(spark: SparkSession, root: str, name: str, build, key: list[str], mode: str) -> DataFrame:
+    log = read_ride_log(spark, root, "ride_messages.parquet")
+    return windowed_job(spark, log, job_dir(spark, name), build, key, mode)
 
 
 def tumbling_zone_counts(events: DataFrame, size: str = "5 minutes") -> DataFrame:
