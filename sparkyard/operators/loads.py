@@ -130,3 +130,19 @@ def cursor_merge(target: DataFrame | None, batch: DataFrame, key: Sequence[str],
     merged = combined.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     next_cursor = changes.agg(F.coalesce(F.max(cursor_col), F.lit(cursor).cast(batch.schema[cursor_col].dataType)).alias("cursor"))
     return merged, changes, next_cursor
+
+
+def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) -> DataFrame:
+    """Publish ``df`` as a 'view' (lazy), a 'table' (a new full version) or by 'append'
+    (the previous version plus the new rows, written as the next version)."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if path is None:
+        raise ValueError("a table needs a path")
+    if kind == "table":
+        return commit(df, path)
+    if kind == "append":
+        current = read_latest(df.sparkSession, path)
+        return commit(df if current is None else current.unionByName(df, allowMissingColumns=True), path)
+    raise ValueError(kind)

@@ -123,3 +123,57 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def select_columns(df: DataFrame, names: Sequence[str] = (), prefix: str | None = None, contains: str | None = None,
+                   dtype: str | None = None, exclude: Sequence[str] = ()) -> DataFrame:
+    """Pick columns by list, name prefix, substring or type name, minus ``exclude``."""
+    types = dict(df.dtypes)
+    chosen = [c for c in df.columns if c in names
+              or (prefix is not None and c.startswith(prefix))
+              or (contains is not None and contains in c)
+              or (dtype is not None and types[c] == dtype)]
+    if not (names or prefix or contains or dtype):
+        chosen = list(df.columns)
+    return df.select(*[c for c in chosen if c not in exclude])
+
+
+def time_slice(df: DataFrame, column: str, start, end) -> DataFrame:
+    """Rows with ``start <= column < end``, compared on the raw column so it is pushed down."""
+    c = F.col(column)
+    return df.filter((c >= F.lit(start)) & (c < F.lit(end)))
+
+
+def trim_outliers(df: DataFrame, column: Column | str, lo=None, hi=None) -> DataFrame:
+    """Keep rows with ``lo <= column <= hi`` (either bound may be open)."""
+    c = F.col(column) if isinstance(column, str) else column
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (c >= lo)
+    if hi is not None:
+        cond = cond & (c <= hi)
+    return df.filter(cond)
+
+
+def share_where(df: DataFrame, predicate: Column) -> DataFrame:
+    """Fraction of rows passing the predicate (NULL counts as not passing)."""
+    return df.agg(F.avg(F.coalesce(predicate, F.lit(False)).cast("double")).alias("share"))
+
+
+def map_records(df: DataFrame, fn, schema) -> DataFrame:
+    """Apply a Python function to batches of records with ``mapInPandas``.
+
+    ``fn`` takes a pandas DataFrame and returns (or yields) pandas DataFrames of
+    ``schema``; it may drop or add rows. Prefer ``df.transform`` with built-in
+    expressions when the mapping can be written with them.
+    """
+    def run(batches):
+        for batch in batches:
+            out = fn(batch)
+            if out is None:
+                continue
+            if hasattr(out, "columns"):
+                yield out
+            else:
+                yield from out
+    return df.mapInPandas(run, schema)

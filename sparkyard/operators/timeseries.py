@@ -73,3 +73,11 @@ def align_series(df: DataFrame, key: str, order: str, value: str, a: str, b: str
     return two.groupBy(order).agg(
         F.max(F.when(F.col(key) == a, F.col(value))).alias("close_a"),
         F.max(F.when(F.col(key) == b, F.col(value))).alias("close_b"))
+
+
+def first_worsening(df: DataFrame, key: str, order: str, metric: str) -> DataFrame:
+    """Per series, the last step before the metric first rises (the last step when it never does)."""
+    w = series_window(key, order)
+    rises = df.withColumn("_next", F.lead(metric).over(w)).withColumn("_rise", F.col("_next") > F.col(metric))
+    first = rises.groupBy(key).agg(F.min(F.when(F.col("_rise"), F.col(order))).alias("_first"), F.max(order).alias("_last"))
+    return first.select(key, F.coalesce(F.col("_first"), F.col("_last")).alias(order))

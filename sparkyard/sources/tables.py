@@ -113,3 +113,10 @@ def read_parquet(spark: SparkSession, *paths: str, schema: T.StructType | None =
     """Read one file, a folder or several globs as one table."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*paths)
+
+
+def sql(spark: SparkSession, views: dict[str, DataFrame], text: str, args: dict | None = None) -> DataFrame:
+    """Run SQL over frames registered as temporary views (named parameters via ``args``)."""
+    for name, frame in views.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(text, args=args) if args else spark.sql(text)
