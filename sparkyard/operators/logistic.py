@@ -2,9 +2,10 @@
 
 The objective of each model is ``0.5 |w|^2 + C * sum(log(1 + exp(-s (w . x))))`` with the
 intercept inside ``w`` and penalised like every weight. Each Newton step is one Spark
-aggregation: every row emits its Hessian pairs, gradient terms and loss for every model
-it trains, summed per ``(model, i, j)`` with map-side combining. Only ``models x p x p``
-numbers reach the driver, which solves the small systems.
+pass: every partition accumulates, with NumPy over Arrow batches, the Hessian, gradient
+and loss of every model its rows train, and the partitions' parts are summed per
+``(model, i, j)``. Only ``models x p x p`` numbers reach the driver, which solves the
+small systems.
 
 Fitting several models at once (cross-validation folds, leave-one-feature-out variants)
 costs one scan per step for all of them. A one-hot column that is all zero in a model's
@@ -18,6 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,21 +47,67 @@ def linear_score(entries: Column, weights: Column) -> Column:
     return F.aggregate(entries, F.lit(0.0), lambda acc, e: acc + F.get(F.get(weights, F.col("_m")), e["i"]) * e["v"])
 
 
+def _newton_step_fn(weights: dict[int, np.ndarray], active: Sequence[int], groups: Sequence[int],
+                    excluded: Sequence[int], p: int):
+    """Per-partition Hessian, gradient and loss of every active model, as long rows."""
+    group_arr = np.asarray(groups)
+    masks = {m: (group_arr != excluded[m]).astype(np.float64) for m in active}
+    tri = np.triu_indices(p)
+
+    def fn(batches):
+        acc = {m: [np.zeros((p, p)), np.zeros(p), 0.0] for m in active}
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            lengths = pdf["_xi"].map(len).to_numpy()
+            rows = np.repeat(np.arange(n), lengths)
+            X = np.zeros((n, p))
+            if len(rows):
+                X[rows, np.concatenate(pdf["_xi"].to_numpy()).astype(np.int64)] = np.concatenate(pdf["_xv"].to_numpy())
+            y = pdf["_y"].to_numpy(dtype=np.float64)
+            member = pdf["_ms"].to_numpy()
+            for m in active:
+                sel = np.fromiter((m in ms for ms in member), dtype=bool, count=n)
+                if not sel.any():
+                    continue
+                Xm = X[sel] * masks[m]
+                ym = y[sel]
+                z = Xm @ weights[m]
+                prob = 1.0 / (1.0 + np.exp(-z))
+                wt = prob * (1.0 - prob)
+                sz = np.where(ym == 1, z, -z)
+                acc[m][0] += Xm.T @ (Xm * wt[:, None])
+                acc[m][1] += Xm.T @ (prob - ym)
+                acc[m][2] += float(np.sum(np.logaddexp(0.0, -sz)))
+        out_m, out_i, out_j, out_s = [], [], [], []
+        for m, (H, g, loss) in acc.items():
+            out_m.append(np.full(len(tri[0]), m)); out_i.append(tri[0]); out_j.append(tri[1]); out_s.append(H[tri])
+            out_m.append(np.full(p, m)); out_i.append(np.arange(p)); out_j.append(np.full(p, -1)); out_s.append(g)
+            out_m.append(np.array([m])); out_i.append(np.array([-1])); out_j.append(np.array([-1])); out_s.append(np.array([loss]))
+        if out_m:
+            yield pd.DataFrame({"_m": np.concatenate(out_m).astype(np.int32), "i": np.concatenate(out_i).astype(np.int32),
+                                "j": np.concatenate(out_j).astype(np.int32), "s": np.concatenate(out_s)})
+    return fn
+
+
 def fit_logistic_models(rows: DataFrame, p: int, label: str, specs: Sequence[LogisticSpec], groups: Sequence[int],
                         model_col: str | None = None, max_iter: int = 50, tol: float = 1e-12) -> dict[int, np.ndarray]:
     """Fit every spec on ``rows`` (columns ``_x`` and ``label``).
 
     ``model_col`` holds the array of model ids a row trains; without it every row trains
-    every model. ``groups[i]`` is the feature group of design column ``i``.
+    every model. ``groups[i]`` is the feature group of design column ``i``. Each Newton
+    step runs one pass: every partition accumulates the dense ``p x p`` Hessian,
+    gradient and loss of each model with NumPy, and Spark sums the partitions' parts.
     """
     n_models = max(s.model for s in specs) + 1
     excluded = [-1] * n_models
     cs = {s.model: s.C for s in specs}
     for s in specs:
         excluded[s.model] = s.excluded_group
-    base = rows.select("_x", F.col(label).cast("double").alias("_y"),
-                       (F.col(model_col) if model_col else F.array(*[F.lit(s.model) for s in specs])).alias("_ms"))
-    base = base.select("_x", "_y", F.explode("_ms").alias("_m")).cache()
+    base = rows.select(F.transform("_x", lambda e: e["i"]).alias("_xi"), F.transform("_x", lambda e: e["v"]).alias("_xv"),
+                       F.col(label).cast("double").alias("_y"),
+                       (F.col(model_col) if model_col else F.array(*[F.lit(s.model) for s in specs])).alias("_ms")).cache()
     weights = {s.model: np.zeros(p) for s in specs}
     prev = {m: (None, np.inf) for m in weights}
     active = set(weights)
@@ -67,34 +115,21 @@ def fit_logistic_models(rows: DataFrame, p: int, label: str, specs: Sequence[Log
         for _ in range(max_iter):
             if not active:
                 break
-            W = _weights_literal(weights, n_models, p)
-            e = _masked_entries(groups, excluded)
-            step = base.filter(F.col("_m").isin(list(active))).withColumn("_e", e)
-            z = linear_score(F.col("_e"), W)
-            step = step.withColumn("_z", z)
-            prob = 1 / (1 + F.exp(-F.col("_z")))
-            sz = F.when(F.col("_y") == 1, F.col("_z")).otherwise(-F.col("_z"))
-            loss = F.greatest(-sz, F.lit(0.0)) + F.log1p(F.exp(-F.abs(sz)))
-            wt, r = prob * (1 - prob), prob - F.col("_y")
-            pairs = F.flatten(F.transform("_e", lambda a: F.transform(
-                F.filter("_e", lambda b: b["i"] >= a["i"]),
-                lambda b: F.struct(a["i"].alias("i"), b["i"].alias("j"), (wt * a["v"] * b["v"]).alias("s")))))
-            singles = F.transform("_e", lambda a: F.struct(a["i"].alias("i"), F.lit(-1).alias("j"), (r * a["v"]).alias("s")))
-            total = F.array(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j"), loss.alias("s")))
-            parts = step.select("_m", F.explode(F.concat(pairs, singles, total)).alias("t")).groupBy(
-                "_m", F.col("t.i").alias("i"), F.col("t.j").alias("j")).agg(F.sum("t.s").alias("s")).collect()
+            fn = _newton_step_fn(weights, sorted(active), groups, excluded, p)
+            parts = base.mapInPandas(fn, "_m int, i int, j int, s double").groupBy("_m", "i", "j").agg(
+                F.sum("s").alias("s")).collect()
             hess = {m: np.zeros((p, p)) for m in active}
             grad = {m: np.zeros(p) for m in active}
             lossv = {m: 0.0 for m in active}
             for row in parts:
-                m, i, j, s = row["_m"], row["i"], row["j"], row["s"]
+                m, i, j, v = row["_m"], row["i"], row["j"], row["s"]
                 if i == -1:
-                    lossv[m] = s
+                    lossv[m] = v
                 elif j == -1:
-                    grad[m][i] = s
+                    grad[m][i] = v
                 else:
-                    hess[m][i, j] = s
-                    hess[m][j, i] = s
+                    hess[m][i, j] = v
+                    hess[m][j, i] = v
             for m in list(active):
                 w, C = weights[m], cs[m]
                 f = 0.5 * float(w @ w) + C * lossv[m]

@@ -132,10 +132,10 @@ def _batch_writer(path: str):
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:  # no micro-batch wrote any rows
+    """All micro-batch folders under ``path``; empty when no batch wrote rows."""
+    if not _exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def run_decode(spark: SparkSession, messages: DataFrame, base: str) -> tuple[str, str]:
