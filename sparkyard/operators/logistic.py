@@ -51,6 +51,7 @@ def _newton_step_fn(weights: dict[int, np.ndarray], active: Sequence[int], group
                     excluded: Sequence[int], p: int):
     """Per-partition Hessian, gradient and loss of every active model, as long rows."""
     group_arr = np.asarray(groups)
+    n_models = len(excluded)
     masks = {m: (group_arr != excluded[m]).astype(np.float64) for m in active}
     tri = np.triu_indices(p)
 
@@ -66,9 +67,12 @@ def _newton_step_fn(weights: dict[int, np.ndarray], active: Sequence[int], group
             if len(rows):
                 X[rows, np.concatenate(pdf["_xi"].to_numpy()).astype(np.int64)] = np.concatenate(pdf["_xv"].to_numpy())
             y = pdf["_y"].to_numpy(dtype=np.float64)
-            member = pdf["_ms"].to_numpy()
+            counts = pdf["_ms"].map(len).to_numpy()
+            member = np.zeros((n, n_models), dtype=bool)
+            if counts.sum():
+                member[np.repeat(np.arange(n), counts), np.concatenate(pdf["_ms"].to_numpy()).astype(np.int64)] = True
             for m in active:
-                sel = np.fromiter((m in ms for ms in member), dtype=bool, count=n)
+                sel = member[:, m]
                 if not sel.any():
                     continue
                 Xm = X[sel] * masks[m]

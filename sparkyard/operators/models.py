@@ -144,7 +144,8 @@ class LinearModel:
         w = self.weights
         expr = F.lit(float(w[0]))
         for k, c in enumerate(self.design.numeric):
-            expr = expr + F.lit(float(w[k + 1])) * F.col(c).cast("double")
+            # NULL counts as 0, as in the fit, where NULL entries are absent
+            expr = expr + F.lit(float(w[k + 1])) * F.coalesce(F.col(c).cast("double"), F.lit(0.0))
         out = df
         for f, off in self.design.offsets().items():
             values = self.design.categorical[f]

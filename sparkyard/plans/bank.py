@@ -134,9 +134,10 @@ def fit_subscription_model(train: DataFrame, C: float = C_DEFAULT) -> tuple[ML.L
     return design, w
 
 
-def scored_rows(rows: DataFrame, design: ML.LinearDesign, weights: dict, model=0) -> DataFrame:
-    x = ML.nonzero_entries(rows, design)
-    return LR.probability(x, weights, len(design.names), model, "p1").drop("_x")
+def scored_rows(rows: DataFrame, design: ML.LinearDesign, weights: dict, model: int = 0) -> DataFrame:
+    """Probability of subscription under one fitted model (weight lookups by broadcast join)."""
+    z = ML.LinearModel(design, weights[model]).predict(rows, "_z")
+    return z.withColumn("p1", 1 / (1 + F.exp(-F.col("_z")))).drop("_z")
 
 
 def accuracy_of(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
