@@ -7,8 +7,6 @@ window group is bounded by the calendar, not by the data volume.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

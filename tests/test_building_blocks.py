@@ -3,7 +3,6 @@ selection, slices, shares, record mapping and the first-worsening step."""
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from sparkyard.operators import loads, relational as RL, timeseries as TS

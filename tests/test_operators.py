@@ -1,7 +1,6 @@
 """Operator properties on small rows built here, checked against brute-force versions."""
 
 import datetime as dt
-import itertools
 import random
 
 import numpy as np
