@@ -1,10 +1,10 @@
 """Ride messages as a stream: publishing, decoding with quarantine, running totals,
 event-time tumbling and session windows with a watermark, and keyed result tables.
 
-Every sink is written from ``foreachBatch`` into folders named by batch id (decoded rows,
-quarantine) or as a new version of a keyed table (window results); a replayed
-micro-batch rewrites the same folder or upserts the same keys, so recovery from the
-checkpoint never double counts. Each stateful query shuffles once into its state store.
+Every sink is written from ``foreachBatch`` into folders named by batch id: decoded rows,
+the quarantine, and the deltas of keyed window tables, which readers resolve to the
+newest row per key. A replayed micro-batch rewrites its own folder, so recovery from
+the checkpoint never double counts. Each stateful query shuffles once into its state store.
 
 A finite replay would leave its last windows open for ever; ``close_stream`` appends an
 end-of-input marker to a small control stream, which moves the watermark past every
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from sparkyard.functions import scalars as S
 from sparkyard.operators import loads
+from sparkyard.operators.relational import dedupe
 from sparkyard.session import job_dir
 from sparkyard.sources.tables import RIDE_MESSAGES, read_table
 
@@ -187,17 +188,32 @@ def valid_events(log: DataFrame, control_stream: DataFrame) -> DataFrame:
 
 
 def upsert_writer(spark: SparkSession, table: str, key: list[str]):
-    """foreachBatch sink that upserts each micro-batch into a keyed table version."""
+    """foreachBatch sink of a keyed table stored as one delta folder per micro-batch.
+
+    Each batch writes only its own rows (``batch_id=<id>``, overwritten on replay), so a
+    micro-batch costs its own size, not the table's; ``read_keyed`` resolves the newest
+    row per key.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("PULocationID").isNull() | (F.col("PULocationID") != MARKER_ZONE)) \
             if "PULocationID" in batch.columns else batch
-        if rows.isEmpty():
-            return
-        current = loads.read_latest(spark, table)
-        loads.commit(loads.upsert(current, rows, key), table)
+        rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
     return write
 
 
+def read_keyed(spark: SparkSession, table: str, key: list[str]) -> DataFrame | None:
+    """The keyed table: per key, the row of the latest micro-batch that wrote it."""
+    if not _exists(spark, table):
+        return None
+    deltas = spark.read.parquet(table)
+    return dedupe(deltas, key, [F.col("batch_id").desc()]).drop("batch_id")
+
+
+def compact(spark: SparkSession, table: str, key: list[str], target: str) -> DataFrame:
+    """Write the resolved keyed table once, e.g. after a stream has finished."""
+    return loads.commit(read_keyed(spark, table, key), target)
+
+
 def windowed_job(spark: SparkSession, log: DataFrame, base: str, build, key: list[str], mode: str,
                  close: bool = True) -> DataFrame:
     """Run a windowed aggregation of the log into a keyed table under ``base``.
@@ -215,7 +231,7 @@ def windowed_job(spark: SparkSession, log: DataFrame, base: str, build, key: lis
     if close:
         close_stream(spark, control)
         _run(query)
-    return loads.read_latest(spark, table)
+    return read_keyed(spark, table, key)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from sparkyard.operators import loads
 from sparkyard.streaming import rides
 from sparkyard.sources.tables import read_table
 
@@ -64,7 +63,9 @@ def test_upsert_sink_replay_is_a_no_op(spark, workdir):
     batch = spark.createDataFrame([(1, 5), (2, 7)], "k int, num_trips long")
     write(batch, 0)
     write(batch, 0)
-    assert sorted(map(tuple, loads.read_latest(spark, table).collect())) == [(1, 5), (2, 7)]
+    assert sorted(map(tuple, rides.read_keyed(spark, table, ["k"]).collect())) == [(1, 5), (2, 7)]
+    write(spark.createDataFrame([(2, 9)], "k int, num_trips long"), 1)
+    assert sorted(map(tuple, rides.read_keyed(spark, table, ["k"]).collect())) == [(1, 5), (2, 9)]
 
 
 def test_published_messages_round_trip(spark, sf001):
