@@ -3,6 +3,7 @@ graded question at once, hit rates, prompt assembly, token usage and answer scor
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,19 +121,27 @@ def prompt_assembly(spark: SparkSession, root: str) -> DataFrame:
 TOKEN_PATTERN = r"\w+|[^\w\s]"
 
 
-def token_count(c) -> F.Column:
-    return F.coalesce(F.size(F.regexp_extract_all(c, F.lit(TOKEN_PATTERN), 0)), F.lit(0))
+def token_count(c, tokenizer=None) -> F.Column:
+    """Tokens of a text column: a native regex count, or a caller's tokenizer (a function
+    from text to a token list) applied in an Arrow-batched pandas UDF."""
+    if tokenizer is None:
+        return F.coalesce(F.size(F.regexp_extract_all(c, F.lit(TOKEN_PATTERN), 0)), F.lit(0))
 
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: 0 if t is None else len(tokenizer(t))).astype("int64")
+    return count(c)
 
-def token_usage(spark: SparkSession, root: str) -> DataFrame:
+
+def token_usage(spark: SparkSession, root: str, tokenizer=None) -> DataFrame:
     """Per course: prompts, prompt characters and tokens, completion characters and tokens."""
     answers = _queries(spark, root)
     prompts = faq_prompts(spark, root).join(answers.select("question_id", "course", "answer_llm"), "question_id")
     return prompts.groupBy("course").agg(
         F.count(F.lit(1)).alias("prompts"), F.sum("prompt_chars").cast("long").alias("prompt_chars"),
-        F.sum(token_count(F.col("prompt"))).cast("long").alias("prompt_tokens"),
+        F.sum(token_count(F.col("prompt"), tokenizer)).cast("long").alias("prompt_tokens"),
         F.sum(F.coalesce(F.char_length("answer_llm"), F.lit(0))).cast("long").alias("completion_chars"),
-        F.sum(token_count(F.col("answer_llm"))).cast("long").alias("completion_tokens"))
+        F.sum(token_count(F.col("answer_llm"), tokenizer)).cast("long").alias("completion_tokens"))
 
 
 def answer_cosine_similarity(spark: SparkSession, root: str) -> DataFrame:

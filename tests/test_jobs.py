@@ -89,3 +89,12 @@ def test_cursor_merge_rerun_is_a_no_op(spark, sf001):
     cols = ["block_id", "parent_id", "last_edited_time", "content"]
     assert sorted(merged.select(*cols).collect()) == sorted(final.select(*cols).collect())
     assert nxt.first()[0] == cursor
+
+
+def test_token_usage_with_a_callers_tokenizer(spark, sf001):
+    default = {r["course"]: r for r in faq.token_usage(spark, sf001).collect()}
+    by_chars = {r["course"]: r for r in faq.token_usage(spark, sf001, tokenizer=list).collect()}
+    for course, r in by_chars.items():
+        assert r["prompt_tokens"] == r["prompt_chars"]
+        assert r["completion_tokens"] == r["completion_chars"]
+        assert default[course]["prompt_tokens"] <= r["prompt_tokens"]
