@@ -165,10 +165,21 @@ def objective(rows: DataFrame, label: str, weights: np.ndarray, C: float) -> flo
 
 def probability(rows: DataFrame, weights: dict[int, np.ndarray], p: int, model: int | Column = 0,
                 output: str = "probability") -> DataFrame:
-    """Positive-class probability of model ``model`` for rows holding ``_x``."""
+    """Positive-class probability of model ``model`` (an id or an id column) for rows
+    holding ``_x``, scored per Arrow batch with NumPy."""
     n = max(weights) + 1
-    W = _weights_literal(weights, n, p)
+    W = np.stack([weights.get(m, np.zeros(p)) for m in range(n)])
+
+    @F.pandas_udf("double")
+    def score(xi: pd.Series, xv: pd.Series, m: pd.Series) -> pd.Series:
+        lengths = xi.map(len).to_numpy()
+        if lengths.sum() == 0:
+            return pd.Series(np.full(len(xi), 0.5))
+        row = np.repeat(np.arange(len(xi)), lengths)
+        idx = np.concatenate(xi.to_numpy()).astype(np.int64)
+        val = np.concatenate(xv.to_numpy()).astype(np.float64)
+        z = np.bincount(row, weights=W[m.to_numpy().astype(np.int64)[row], idx] * val, minlength=len(xi))
+        return pd.Series(1.0 / (1.0 + np.exp(-z)))
+
     m = model if isinstance(model, Column) else F.lit(model)
-    out = rows.withColumn("_m", m)
-    z = linear_score(F.col("_x"), W)
-    return out.withColumn(output, 1 / (1 + F.exp(-z))).drop("_m")
+    return rows.withColumn(output, score(F.transform("_x", lambda e: e["i"]), F.transform("_x", lambda e: e["v"]), m))
