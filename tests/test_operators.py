@@ -294,3 +294,17 @@ def test_vector_math(spark):
     df = spark.createDataFrame([([3.0, 4.0], [4.0, 3.0]), ([0.0, 0.0], [1.0, 0.0])], "a array<float>, b array<float>")
     rows = df.select(V.dot("a", "b").alias("d"), V.cosine("a", "b").alias("c")).collect()
     assert rows[0]["d"] == 24.0 and rows[0]["c"] == pytest.approx(0.96) and rows[1]["c"] is None
+
+
+def test_dimension_tests_stop_a_bad_seed(spark):
+    from sparkyard.plans.warehouse import zone_dimension_frame
+    # made-up zone seed with a repeated id and a missing id
+    seed = spark.createDataFrame([(1, "Queens", "NA", "Boro Zone"), (1, "Queens", "Astoria", "Boro Zone"),
+                                  (None, "Unknown", "Nowhere", "N/A")],
+                                 "LocationID long, Borough string, Zone string, service_zone string")
+    dim = zone_dimension_frame(seed)
+    assert dim.filter("zone = 'NA'").count() == 1
+    with pytest.raises(Q.DataTestError):
+        Q.assert_passing(Q.run_checks(dim, [Q.unique("location_id"), Q.not_null("location_id")]), "dim_zones")
+    good = dim.filter("location_id IS NOT NULL").dropDuplicates(["location_id"])
+    Q.assert_passing(Q.run_checks(good, [Q.unique("location_id"), Q.not_null("location_id")]), "dim_zones")
