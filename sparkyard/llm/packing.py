@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from bisect import bisect_left, bisect_right, insort
+from collections import ChainMap
 from collections.abc import Iterator
 from itertools import chain
 
@@ -30,6 +32,7 @@ from sparkyard.llm.common import WordMemo, once_per_worker, table, text_blocks,
 TIERS = (2048, 1024, 512, 256)
 POOL_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 17
+_STOPS = (",", ".")
 _FIELDS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                      ("ids", pa.binary()), ("doc_tokens", pa.int64()),
                      ("sequence_id", pa.int64()), ("offset", pa.int64()),
@@ -42,11 +45,20 @@ class WordTokenizer:
     def __init__(self, content: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content.decode())
-        self.words = WordMemo(self._ids)
+        self.stops = {stop: array("I", self.tokenizer.encode(stop, add_special_tokens=False).ids)
+                      .tobytes() for stop in _STOPS}
+        self.words = WordMemo(self._ids, limit=12_000_000)
 
     def _ids(self, words: list[str]) -> Iterator[bytes]:
-        coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return (b"".join(i.to_bytes(4, "little") for i in word.ids) for word in coded)
+        """A comma or stop after a letter is a token of its own, so the word before is looked up."""
+        bare = [w[:-1] if w[-1:] in _STOPS and w[-2:-1].isalpha() else w for w in words]
+        new = list(set(bare) - self.words.known.keys())
+        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        ids = {word: array("I", found.ids).tobytes()
+               for word, found in zip(new, coded, strict=True)}
+        known = ChainMap(ids, self.words.known)
+        return (known[b] if b == w else known[b] + self.stops[w[-1]]
+                for b, w in zip(bare, words, strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as packed 32-bit little-endian integers."""
