@@ -89,14 +89,17 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
 
 
 def mutual_information(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Mutual information in nats between each column and the label, from contingency counts."""
+    """Mutual information in nats between each column and the label, from contingency counts.
+
+    NULL counts as a value of its own.
+    """
     n = df.count()
     long = unpivot_fields(df, columns, keep=[label])
     cells = long.groupBy("field", "value", label).agg(F.count(F.lit(1)).alias("nxy"))
-    px = cells.groupBy("field", "value").agg(F.sum("nxy").alias("nx"))
-    py = df.groupBy(label).agg(F.count(F.lit(1)).alias("ny"))
-    j = cells.join(px, ["field", "value"], "inner")
-    j = j.join(bounded_broadcast(py), [label], "inner")
+    px = cells.groupBy(F.col("field").alias("_f"), F.col("value").alias("_v")).agg(F.sum("nxy").alias("nx"))
+    py = df.groupBy(F.col(label).alias("_y")).agg(F.count(F.lit(1)).alias("ny"))
+    j = cells.join(px, (F.col("field") == F.col("_f")) & F.col("value").eqNullSafe(F.col("_v")))
+    j = j.join(bounded_broadcast(py), F.col(label).eqNullSafe(F.col("_y")))
     pxy, pxv, pyv = F.col("nxy") / n, F.col("nx") / n, F.col("ny") / n
     term = pxy * F.log(pxy / (pxv * pyv))
     return j.groupBy("field").agg(F.sum(term).alias("mi")).withColumnRenamed("field", "column_name")

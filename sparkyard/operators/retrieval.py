@@ -184,7 +184,7 @@ def hit_rate(truth: DataFrame, results: DataFrame, query_col: str, truth_col: st
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing white space (including newlines)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def lcs_length_udf():

@@ -42,7 +42,8 @@ def cci(df: DataFrame, key: str, order: str, high: str = "high", low: str = "low
     out = out.withColumn("_m", F.when(full, m))
     d = F.aggregate("_tps", F.lit(0.0), lambda a, x: a + F.abs(x - F.col("_m"))) / n
     out = out.withColumn("_d", F.when(full, d))
-    value = F.when(F.col("_d") == 0, F.lit(0.0)).otherwise((F.col("_tp") - F.col("_m")) / (constant * F.col("_d")))
+    flat = F.array_min("_tps") == F.array_max("_tps")  # rounding can leave a tiny deviation
+    value = F.when(flat | (F.col("_d") == 0), F.lit(0.0)).otherwise((F.col("_tp") - F.col("_m")) / (constant * F.col("_d")))
     return out.withColumn("cci", F.when(full, value)).drop("_tp", "_tps", "_rows", "_m", "_d")
 
 
@@ -56,7 +57,7 @@ def period_growth(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """``last / first - 1`` per series, with the first and last dates."""
     return df.groupBy(key).agg(
         F.min(order).alias("first_date"), F.max(order).alias("last_date"),
-        (F.max_by(value, order) / F.min_by(value, order) - 1).alias("growth"))
+        (F.try_divide(F.max_by(value, order), F.min_by(value, order)) - 1).alias("growth"))
 
 
 def range_ratio(df: DataFrame, key: str, value: str) -> DataFrame:

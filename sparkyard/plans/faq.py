@@ -118,7 +118,7 @@ def prompt_assembly(spark: SparkSession, root: str) -> DataFrame:
 
 
 # A token is a run of word characters or a single other non-space character.
-TOKEN_PATTERN = r"\w+|[^\w\s]"
+TOKEN_PATTERN = r"(?U)\w+|[^\w\s]"
 
 
 def token_count(c, tokenizer=None) -> F.Column:

@@ -151,8 +151,10 @@ def holding_horizon_curve(spark: SparkSession, root: str, year: int = 2023, max_
     ranked = listed.withColumn("horizon", (F.row_number().over(w) - 1).cast("int")).filter(F.col("horizon") <= max_horizon)
     ranked = ranked.withColumn("_base", F.first(F.when(F.col("horizon") == 0, F.col("adj_close")), ignorenulls=True)
                                .over(w.rowsBetween(-max_horizon, 0)))
-    growth = ranked.filter(F.col("horizon") >= 1).withColumn("growth", F.col("adj_close") / F.col("_base") - 1)
-    curve = exact_quantiles(growth, ["horizon"], "growth", [q], ["q75"])
+    growth = ranked.filter(F.col("horizon") >= 1).withColumn("growth", F.try_divide("adj_close", "_base") - 1)
+    found = exact_quantiles(growth, ["horizon"], "growth", [q], ["q75"])
+    every = spark.range(1, max_horizon + 1).select(F.col("id").cast("int").alias("horizon"))
+    curve = every.join(found, "horizon", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     w_all = F.row_number().over(Window.orderBy(F.col("q75").desc(), F.col("horizon")))
     return curve.select("horizon", F.col("n").alias("investments"), "q75").withColumn("best", w_all == 1)
 

@@ -265,10 +265,11 @@ def normalize_columns(df: DataFrame, renames: dict[str, str]) -> DataFrame:
     """Lower-case column names, then apply explicit renames; colliding names merge to the
     first non-NULL value."""
     groups: dict[str, list[str]] = {}
-    for c in df.columns:
+    places = [f"_{i}" for i in range(len(df.columns))]  # names that differ by case only would clash
+    for place, c in zip(places, df.columns, strict=True):
         target = renames.get(c.lower(), c.lower())
-        groups.setdefault(target, []).append(c)
-    return df.select(*[(F.coalesce(*[F.col(c) for c in cs]) if len(cs) > 1 else F.col(cs[0])).alias(t)
+        groups.setdefault(target, []).append(place)
+    return df.toDF(*places).select(*[(F.coalesce(*[F.col(c) for c in cs]) if len(cs) > 1 else F.col(cs[0])).alias(t)
                        for t, cs in groups.items()])
 
 

@@ -38,5 +38,10 @@ def rows_as_records(rows: DataFrame, keep: list[str]) -> DataFrame:
     """Pair every data row's cells with the page's header cells as a ``map<header, text>``."""
     headers = rows.filter("is_header").select(*keep, F.col("cells").alias("_h"))
     data = rows.filter(~F.col("is_header"))
+    # Cells beyond the header are named by their place.
+    wide = F.size("cells") > F.size("_h")
+    named = F.when(wide, F.concat("_h", F.transform(
+        F.sequence(F.size("_h") + 1, F.greatest(F.size("cells"), F.size("_h") + 1)),
+        lambda i: F.concat(F.lit("column_"), i.cast("string"))))).otherwise(F.slice("_h", 1, F.size("cells")))
     return data.join(headers, keep, "left").select(
-        *keep, "row_index", F.map_from_arrays(F.slice("_h", 1, F.size("cells")), F.col("cells")).alias("record"))
+        *keep, "row_index", F.map_from_arrays(named, F.col("cells")).alias("record"))

@@ -15,6 +15,7 @@ excluded from results.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,15 +77,17 @@ def ride_message_publish(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reading and decoding ---------------------------------------------------------------
 
-def read_ride_log(spark: SparkSession, folder: str, file_filter: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message log as a stream from the earliest offset (a folder of Parquet files)."""
+def ride_log_path(root: str) -> str:
+    """A pattern that matches the landed log itself, be it one file or a folder of files."""
+    return f"{root}/ride_messages.parque[t]"
+
+
+def read_ride_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The message log as a stream from the earliest offset (a path or pattern of Parquet files)."""
     reader = spark.readStream.schema(RIDE_MESSAGES)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -157,7 +160,7 @@ def run_decode(spark: SparkSession, messages: DataFrame, base: str) -> tuple[str
 def ride_stream_decode(spark: SparkSession, root: str) -> DataFrame:
     """Decoded valid ride messages (invalid ones are quarantined with their reason)."""
     base = job_dir(spark, "ride_decode")
-    decoded, _ = run_decode(spark, read_ride_log(spark, root, "ride_messages.parquet"), base)
+    decoded, _ = run_decode(spark, read_ride_log(spark, ride_log_path(root)), base)
     return _read_batches(spark, decoded, "msg_offset bigint, event_time timestamp, dropoff_time timestamp, "
                                          "PULocationID int, DOLocationID int, passenger_count double, "
                                          "trip_distance double, tip_amount double, total_amount double")
@@ -166,7 +169,7 @@ def ride_stream_decode(spark: SparkSession, root: str) -> DataFrame:
 def ride_stream_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running totals over the stream: messages, decodable messages and trips over five miles."""
     base = job_dir(spark, "ride_counts")
-    totals = decode(read_ride_log(spark, root, "ride_messages.parquet")).agg(
+    totals = decode(read_ride_log(spark, ride_log_path(root))).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if("valid").alias("decoded"),
         F.count_if(F.col("valid") & (F.col("trip_distance") > 5)).alias("long_trips"))
     result = f"{base}/totals"
@@ -219,19 +222,35 @@ def windowed_job(spark: SparkSession, log: DataFrame, base: str, build, key: lis
     """Run a windowed aggregation of the log into a keyed table under ``base``.
 
     The query uses one checkpoint folder, so running it again over a grown log resumes
-    after the last processed file. With ``close`` the end-of-input marker is appended
-    and a second run emits the windows still open.
+    after the last processed file. In update mode every window has been written when the
+    input ends. In append mode the sessions still open are emitted by a closing pass, which
+    runs on a copy of the checkpoint: its end-of-input marker never reaches the job itself,
+    so later messages are not late. Each run makes its own closing pass.
     """
     control, table = f"{base}/_control", f"{base}/result"
-    if not loads.table_versions(spark, control) and not _exists(spark, control):
+    if not _exists(spark, control):
         spark.createDataFrame([], RIDE_MESSAGES).write.parquet(control)
-    query = build(valid_events(log, marker_stream(spark, control))).writeStream.outputMode(mode).foreachBatch(
-        upsert_writer(spark, table, key)).option("checkpointLocation", f"{base}/_checkpoints/result")
-    _run(query)
-    if close:
-        close_stream(spark, control)
-        _run(query)
-    return read_keyed(spark, table, key)
+
+    def run(control: str, table: str, checkpoint: str) -> None:
+        _run(build(valid_events(log, marker_stream(spark, control))).writeStream.outputMode(mode)
+             .foreachBatch(upsert_writer(spark, table, key)).option("checkpointLocation", checkpoint))
+
+    run(control, table, f"{base}/_checkpoints/result")
+    done = read_keyed(spark, table, key)
+    if mode != "append" or not close:
+        return done
+    closing = f"{base}/_closing-{uuid.uuid4().hex[:12]}"
+    _copy(spark, f"{base}/_checkpoints/result", f"{closing}/checkpoint")
+    close_stream(spark, f"{closing}/control")
+    run(f"{closing}/control", f"{closing}/result", f"{closing}/checkpoint")
+    rest = read_keyed(spark, f"{closing}/result", key)
+    return done.unionByName(rest) if done is not None and rest is not None else done if rest is None else rest
+
+
+def _copy(spark: SparkSession, source: str, target: str) -> None:
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    old, new = (jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    jvm.org.apache.hadoop.fs.FileUtil.copy(old.getFileSystem(conf), old, new.getFileSystem(conf), new, False, conf)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -241,7 +260,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def run_windowed(spark: SparkSession, root: str, name: str, build, key: list[str], mode: str) -> DataFrame:
-    log = read_ride_log(spark, root, "ride_messages.parquet")
+    log = read_ride_log(spark, ride_log_path(root))
     return windowed_job(spark, log, job_dir(spark, name), build, key, mode)
 
 

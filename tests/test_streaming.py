@@ -76,3 +76,24 @@ def test_published_messages_round_trip(spark, sf001):
     assert parsed.filter(F.col("j._corrupt").isNotNull()).count() == 0
     assert set(parsed.select("j.*").columns) >= {"lpep_pickup_datetime", "PULocationID", "tip_amount"}
     assert msgs.filter(F.col("key").isNull()).count() == green.filter(F.col("PULocationID").isNull()).count()
+
+
+def test_sessions_resume_after_a_closing_pass(spark, sf001, workdir):
+    log_dir = f"{workdir}/ride_messages.parquet"
+    key = ["session_start", "PULocationID"]
+    stream = lambda: rides.read_ride_log(spark, rides.ride_log_path(workdir), max_files_per_trigger=1)
+    _write_log(spark, sf001, log_dir, [0, 1])
+    rides.windowed_job(spark, stream(), f"{workdir}/job", rides.zone_sessions, key, "append")
+    _write_log(spark, sf001, log_dir, [2, 3])
+    resumed = rides.windowed_job(spark, stream(), f"{workdir}/job", rides.zone_sessions, key, "append")
+    once = rides.windowed_job(spark, stream(), f"{workdir}/once", rides.zone_sessions, key, "append")
+    total = lambda t: t.agg(F.sum("num_trips")).first()[0]
+    events = rides.decode(read_table(spark, sf001, "ride_messages")).filter("valid AND PULocationID IS NOT NULL").count()
+    assert total(resumed) > 0.9 * events
+    assert abs(total(resumed) - total(once)) <= 0.02 * events
+
+
+def test_folder_log_is_read_whole(spark, sf001, workdir):
+    _write_log(spark, sf001, f"{workdir}/ride_messages.parquet", [0, 1, 2])
+    totals = rides.ride_stream_counts(spark, workdir).first()
+    assert totals["messages"] == read_table(spark, sf001, "ride_messages").count()
