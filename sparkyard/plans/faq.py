@@ -235,8 +235,10 @@ FROM (SELECT a.question_id, bool_or(h.doc_id = a.document) IS TRUE AS hit FROM f
 """
 
 PROMPT_ASSEMBLY_SQL = _BM25 + """
-, ctx AS (SELECT h.question_id, trim(string_agg('Q: ' || coalesce(c.question, '') || chr(10) || 'A: ' || coalesce(c.text, '')
-                                              || chr(10) || chr(10), '' ORDER BY h.rank), ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS context
+, ctx AS (SELECT h.question_id, regexp_replace(
+            string_agg('Q: ' || coalesce(c.question, '') || chr(10) || 'A: ' || coalesce(c.text, '')
+                       || chr(10) || chr(10), '' ORDER BY h.rank),
+            '^[\\s\\p{Z}\\x{85}]+|[\\s\\p{Z}\\x{85}]+$', '', 'g') AS context
           FROM hits h JOIN corpus c ON c.doc_id = h.doc_id GROUP BY 1),
 p AS (SELECT a.question_id, coalesce(ctx.context, '') AS context,
              'QUESTION: ' || a.question || chr(10) || chr(10) || 'CONTEXT:' || chr(10) || coalesce(ctx.context, '') AS prompt
