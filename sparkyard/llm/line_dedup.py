@@ -6,6 +6,7 @@ then simply spans several partitions instead of filling one. Each partition is s
 by batch, looking for first occurrences of keys and documents. A key that lies inside a batch is
 decided on the spot. A key that touches a batch's edge may go on elsewhere: its lines are passed
 on as open, and the documents of those few keys, at most two per batch, are added up afterwards.
+The sums are joined back batch by batch, so the lines of a frequent key never meet in one task.
 
 The result is a compressed bitmap of kept lines per document. Texts are neither sorted nor
 copied until the bitmaps are applied to them.
@@ -19,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -66,11 +68,11 @@ def stream_occurrences(min_docs: int):
     """Streams sorted line hashes and passes on the lines of common and of open keys.
 
     Adds ``new_doc`` (the line is its key's first in that document), ``first`` (the key's very
-    first line, known for decided keys only) and ``open``.
+    first line, known for decided keys only), ``open`` and the number of the ``batch``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
-        for batch in batches:
+        for number, batch in enumerate(batches, TaskContext.get().partitionId() << 33):
             if not batch.num_rows:
                 continue
             keys, docs = (np.stack([batch.column(name).fill_null(-1).to_numpy() for name in names])
@@ -88,8 +90,9 @@ def stream_occurrences(min_docs: int):
             common = np.add.reduceat(new_doc.astype(np.int64), starts) >= min_docs
             key_no = np.cumsum(new_key) - 1
             found = pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(new_doc), pa.array(new_key), pa.array(is_open[key_no])],
-                names=[*batch.schema.names, "new_doc", "first", "open"])
+                [*batch.columns, pa.array(new_doc), pa.array(new_key), pa.array(is_open[key_no]),
+                 pa.array(np.full(batch.num_rows, number))],
+                names=[*batch.schema.names, "new_doc", "first", "open", "batch"])
             yield found.filter(pa.array((common | is_open)[key_no]))
 
     return run
@@ -122,14 +125,17 @@ def common_line_bitmaps(docs: DataFrame, min_docs: int, keep_first: bool = False
     streamed_path = job_dir(spark, "line-keys")
     (spark.read.parquet(path).repartitionByRange(*order).sortWithinPartitions(*order, "line")
      .mapInArrow(stream_occurrences(min_docs),
-                 kinds + ", new_doc boolean, first boolean, open boolean")
+                 kinds + ", new_doc boolean, first boolean, open boolean, batch long")
      .write.parquet(streamed_path))
     seen = spark.read.parquet(streamed_path)
     place = F.struct("_id", "_hash", "line")
-    totals = (seen.where("open").groupBy("key", "key2")
-              .agg(F.sum(F.col("new_doc").cast("long")).alias("docs"), F.min(place).alias("place"))
+    parts = (seen.where("open").groupBy("key", "key2", "batch")
+             .agg(F.sum(F.col("new_doc").cast("long")).alias("docs"), F.min(place).alias("place")))
+    totals = (parts.groupBy("key", "key2")
+              .agg(F.sum("docs").alias("docs"), F.min("place").alias("place"))
               .where(F.col("docs") >= min_docs))
-    opened = (seen.where("open").drop("first").join(totals, ["key", "key2"])
+    decided = parts.select("key", "key2", "batch").join(totals, ["key", "key2"])
+    opened = (seen.where("open").drop("first").join(decided, ["key", "key2", "batch"])
               .withColumn("first", place == F.col("place")))
     columns = ["_id", "_hash", "line", "n_lines", "first"]
     common = seen.where("not open").select(columns).unionByName(opened.select(columns))
