@@ -37,6 +37,18 @@ def field_terms(docs: DataFrame, id_col: str, fields: Sequence[str]) -> DataFram
     return long
 
 
+def postings(docs: DataFrame, id_col: str, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per (field, term, document): occurrences ``tf`` and the field's terms ``field_length``.
+
+    The columns of ``keep`` are copied from the document.
+    """
+    long = docs.select(id_col, *keep, F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), tokens(f).alias("terms")) for f in fields])).alias("u"))
+    counted = long.select("u.field", id_col, *keep, F.size("u.terms").cast("long").alias("field_length"),
+                          F.explode("u.terms").alias("term"))
+    return counted.groupBy("field", "term", id_col, *keep, "field_length").agg(F.count(F.lit(1)).alias("tf"))
+
+
 def term_statistics(docs: DataFrame, id_col: str, fields: Sequence[str]) -> DataFrame:
     """Per (field, term): document frequency and total count; per field (term NULL):
     documents with the field present and their total number of terms."""

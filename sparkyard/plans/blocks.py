@@ -40,6 +40,17 @@ def api_response_routing(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+# Responses that a load can skip: missing pages, throttled calls and pages without blocks.
+SKIPPED_RESPONSES = [A.ResponseRule("ignore", status=404), A.ResponseRule("ignore", text="rate_limited"),
+                     A.ResponseRule("ignore", status=200, text='"results": []')]
+
+
+def api_response_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed response with the rule that covers it and what to do with it."""
+    pages = read_table(spark, root, "block_pages")
+    return A.apply_rules(pages, SKIPPED_RESPONSES).select("response_id", "status_code", "rule", "action")
+
+
 def block_records(spark: SparkSession, root: str) -> DataFrame:
     return A.extract_blocks(routed(spark, root).filter(F.col("action") == "keep"))
 
@@ -126,6 +137,15 @@ def _latest_kept(kept: DataFrame) -> DataFrame:
 
 # --- reference SQL (DuckDB, tables registered as views under their names) -----------
 
+API_RESPONSE_RULES_SQL = """
+SELECT response_id, status_code, rule,
+       CASE WHEN rule IS NOT NULL THEN 'ignore' WHEN status_code BETWEEN 400 AND 599 THEN 'error' ELSE 'keep' END AS action
+FROM (SELECT response_id, status_code,
+             CAST(CASE WHEN status_code = 404 THEN 1 WHEN contains(body, 'rate_limited') THEN 2
+                       WHEN status_code = 200 AND contains(body, '"results": []') THEN 3 END AS INT) AS rule
+      FROM block_pages)
+"""
+
 API_RESPONSE_ROUTING_SQL = """
 SELECT response_id, status_code,
        CASE WHEN status_code BETWEEN 200 AND 299 THEN 'keep' WHEN status_code = 404 THEN 'ignore' ELSE 'error' END AS action,

@@ -47,6 +47,30 @@ def faq_term_statistics(spark: SparkSession, root: str) -> DataFrame:
     return loads.commit(stats, f"{job_dir(spark, 'faq_index')}/term_statistics")
 
 
+def faq_postings(spark: SparkSession, root: str) -> DataFrame:
+    """The text index of the latest entries, written as a postings table."""
+    index = R.postings(faq_corpus(spark, root), "doc_id", FIELDS, keep=["course"])
+    return loads.commit(index.select("field", "term", "doc_id", "course", "tf", "field_length"),
+                        f"{job_dir(spark, 'faq_index')}/postings")
+
+
+SYSTEM_MESSAGE = "Please answer the question based on the provided context."
+
+
+def chat_message_build(spark: SparkSession, root: str, context_size: int = 2) -> DataFrame:
+    """System and user message per graded question, with the texts of its nearest entries as context."""
+    hits = faq_vector_search(spark, root).filter(F.col("rank") <= context_size)
+    texts = hits.join(faq_corpus(spark, root).select("doc_id", "text"), "doc_id").filter(F.col("text").isNotNull())
+    found = texts.groupBy("question_id").agg(F.array_sort(F.collect_list(F.struct("rank", "text"))).alias("hits"))
+    context = F.coalesce(F.array_join("hits.text", "\n"), F.lit(""))
+    asked = F.concat(F.lit("Question: '"), F.col("question"), F.lit("'; Context: '"), context, F.lit("'"))
+    messages = F.array(F.struct(F.lit("system").alias("role"), F.lit(SYSTEM_MESSAGE).alias("content")),
+                       F.struct(F.lit("user").alias("role"), asked.alias("content")))
+    return _queries(spark, root).select("question_id", "question").join(found, "question_id", "left").select(
+        "question_id", F.posexplode(messages).alias("position", "message")).select(
+        "question_id", F.col("position").cast("int"), "message.*")
+
+
 def _queries(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "faq_answers")
 
@@ -208,6 +232,11 @@ SELECT field, term, count(DISTINCT doc_id) AS df, count(*) AS cf FROM p GROUP BY
 UNION ALL SELECT field, NULL, count(*), sum(len(terms)) FROM fields GROUP BY field
 """
 
+FAQ_POSTINGS_SQL = _FLAT + """
+SELECT field, term, doc_id, course, count(*) AS tf, field_length
+FROM (SELECT field, doc_id, course, len(terms) AS field_length, unnest(terms) AS term FROM fields) GROUP BY ALL
+"""
+
 _BM25 = _FLAT + """
 , stats AS (SELECT field, count(*) AS n, avg(len(terms)) AS avg_len FROM fields GROUP BY field),
 post AS (SELECT field, doc_id, course, len(terms) AS dl, term, count(*) AS tf
@@ -262,6 +291,17 @@ FROM (SELECT a.question_id, bool_or(h.doc_id = a.document) IS TRUE AS hit FROM f
       LEFT JOIN hits h ON h.question_id = a.question_id GROUP BY 1)
 """
 
+CHAT_MESSAGE_BUILD_SQL = _FLAT + _VEC.replace("WITH s AS", ", s AS", 1) + """
+, ctx AS (SELECT h.question_id, string_agg(c.text, chr(10) ORDER BY h.rank) AS context
+          FROM hits h JOIN corpus c ON c.doc_id = h.doc_id WHERE h.rank <= 2 AND c.text IS NOT NULL GROUP BY 1)
+SELECT question_id, CAST(0 AS INT) AS position, 'system' AS role,
+       'Please answer the question based on the provided context.' AS content FROM faq_answers
+UNION ALL
+SELECT a.question_id, 1, 'user', 'Question: ' || chr(39) || a.question || chr(39) || '; Context: ' || chr(39)
+       || coalesce(ctx.context, '') || chr(39)
+FROM faq_answers a LEFT JOIN ctx ON ctx.question_id = a.question_id
+"""
+
 ANSWER_COSINE_SIMILARITY_SQL = """
 SELECT question_id, list_dot_product(CAST(llm_vector AS DOUBLE[]), CAST(orig_vector AS DOUBLE[])) AS dot,
        CASE WHEN list_dot_product(CAST(llm_vector AS DOUBLE[]), CAST(llm_vector AS DOUBLE[])) > 0

@@ -191,9 +191,7 @@ def dummy_target_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows with split and rule predictions."""
-    f = growth_features(bars(spark, root))
-    split = FE.temporal_split(f.select("ticker", "trade_date"), "trade_date")
-    f = f.join(split, ["ticker", "trade_date"], "inner")
+    f = FE.temporal_split(growth_features(bars(spark, root)), "trade_date")
     return f.withColumns({name: S.flag(F.expr(rule)) for name, rule in RULES.items()})
 
 
@@ -235,6 +233,19 @@ def signal_profit_report(spark: SparkSession, root: str) -> DataFrame:
     return signal_report(test, list(RULES))
 
 
+STRONG_LABEL = "is_strong_positive_growth_5d_future"
+
+
+def stock_model_table(spark: SparkSession, root: str) -> DataFrame:
+    """Modelling table: finite numeric features with log volume, both growth labels and the split."""
+    f = growth_features(bars(spark, root)).withColumns({
+        "ln_volume": F.ln(F.when(F.col("volume") > 0, F.col("volume"))),
+        STRONG_LABEL: S.flag(F.col("growth_future_5d") >= 1.02)})
+    numeric = [*GROWTH_COLUMNS, "cci", "ln_volume"]
+    return FE.temporal_split(f, "trade_date").select(
+        "ticker", "trade_date", "split", *[S.finite_or(F.col(c)).alias(c) for c in numeric], LABEL, STRONG_LABEL)
+
+
 # --- tree models ---------------------------------------------------------------------
 
 NUMERIC_FEATURES = [*GROWTH_COLUMNS, "cci", "year", "month", "weekday"]

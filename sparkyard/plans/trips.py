@@ -8,9 +8,13 @@ nanoseconds), so they are pushed into the Parquet scan and prune row groups.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkyard.functions import scalars as S
 from sparkyard.operators import loads, quality
@@ -261,39 +265,84 @@ def trip_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
 
 # --- window-replacing ingestion, staging and report ---------------------------------
 
+def snake_case(name: str) -> str:
+    """``PULocationID`` becomes ``pu_location_id``."""
+    return re.sub(r"(?<=[a-z\d])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_", name).lower()
+
+
 def normalize_columns(df: DataFrame, renames: dict[str, str]) -> DataFrame:
-    """Lower-case column names, then apply explicit renames; colliding names merge to the
-    first non-NULL value."""
+    """Lower-case snake names, then explicit renames; colliding names merge to the first
+    non-NULL value."""
     groups: dict[str, list[str]] = {}
     places = [f"_{i}" for i in range(len(df.columns))]  # names that differ by case only would clash
     for place, c in zip(places, df.columns, strict=True):
-        target = renames.get(c.lower(), c.lower())
-        groups.setdefault(target, []).append(place)
+        name = snake_case(c)
+        groups.setdefault(renames.get(name, name), []).append(place)
     return df.toDF(*places).select(*[(F.coalesce(*[F.col(c) for c in cs]) if len(cs) > 1 else F.col(cs[0])).alias(t)
-                       for t, cs in groups.items()])
+                                     for t, cs in groups.items()])
 
 
-ID_COLUMNS = ["vendorid", "ratecodeid", "pulocationid", "dolocationid", "payment_type", "passenger_count", "trip_type"]
+# Layout of the ingestion table, which holds the trips of both services.
+INGESTION_SCHEMA = """
+taxi_type string, extracted_at timestamp_ntz, vendor_id bigint, pickup_datetime timestamp_ntz,
+dropoff_datetime timestamp_ntz, passenger_count bigint, trip_distance double, ratecode_id bigint,
+store_and_fwd_flag string, pu_location_id bigint, do_location_id bigint, payment_type bigint, fare_amount double,
+extra double, mta_tax double, tip_amount double, tolls_amount double, ehail_fee double, improvement_surcharge double,
+total_amount double, trip_type bigint, congestion_surcharge double, airport_fee double
+"""
 
 
-def ingest_service(raw: DataFrame, taxi_type: str, extracted_at) -> DataFrame:
+def ingest_service(raw: DataFrame, taxi_type: str, extracted_at: dt.datetime) -> DataFrame:
+    """Raw trips of one service in the ingestion table's layout; columns it lacks are NULL."""
     prefix = "tpep" if taxi_type == "yellow" else "lpep"
     df = normalize_columns(raw, {f"{prefix}_pickup_datetime": "pickup_datetime",
                                  f"{prefix}_dropoff_datetime": "dropoff_datetime"})
     if taxi_type == "green":
-        df = df.withColumn("pickup_datetime", S.from_epoch_nanos("pickup_datetime")).withColumn(
-            "dropoff_datetime", S.from_epoch_nanos("dropoff_datetime"))
-    for c in ID_COLUMNS:
-        if c in df.columns:
-            df = df.withColumn(c, F.col(c).cast("int"))
-    return df.withColumn("taxi_type", F.lit(taxi_type)).withColumn("extracted_at", F.lit(extracted_at).cast("timestamp_ntz"))
+        df = df.withColumns({c: S.from_epoch_nanos(c) for c in ("pickup_datetime", "dropoff_datetime")})
+    df = df.withColumns({"taxi_type": F.lit(taxi_type), "extracted_at": F.lit(extracted_at)})
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in T.StructType.fromDDL(INGESTION_SCHEMA)])
+
+
+def read_services(spark: SparkSession, root: str, start: str, end: str,
+                  services: Sequence[str] = ("yellow", "green")) -> DataFrame:
+    """Trips of the services picked up in [start, end), stamped with one extraction time.
+
+    The range is compared with the raw columns, so it reaches the scans.
+    """
+    between = {"yellow": yellow_between, "green": green_between}
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    parts = [ingest_service(between[s](read_table(spark, root, f"{s}_trips"), start, end), s, now) for s in services]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def append_trips(trips: DataFrame, table: str) -> DataFrame:
+    """Add trips to the ingestion table as new files; files of earlier runs stay as they are."""
+    trips.write.mode("append").parquet(table)
+    return trips.sparkSession.read.parquet(table)
+
+
+def whole_months(first: str, last: str) -> tuple[str, str]:
+    """Start and exclusive end of the months from the first date's through the last date's."""
+    a, b = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    after = dt.date(b.year + b.month // 12, b.month % 12 + 1, 1)
+    return f"{a.replace(day=1)} 00:00:00", f"{after} 00:00:00"
+
+
+def trip_period_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingestion table after two runs: both services over mid-winter, then yellow trips again up to March."""
+    table = f"{job_dir(spark, 'trip_ingestion')}/trips"
+    append_trips(read_services(spark, root, *whole_months("2024-01-15", "2024-02-10")), table)
+    return append_trips(read_services(spark, root, *whole_months("2024-02-20", "2024-03-05"), ["yellow"]), table)
 
 
 def stage_window(ingested: DataFrame, payments: DataFrame, start: str, end: str) -> DataFrame:
+    """Trips picked up in [start, end), each once, with the name of their payment type."""
     rows = ingested.filter((F.col("pickup_datetime") >= ntz(start)) & (F.col("pickup_datetime") < ntz(end)))
-    unique_rows = dedupe(rows, ["pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid", "fare_amount"],
-                         [F.col("taxi_type").asc(), F.col("payment_type").asc_nulls_last(), F.col("extracted_at").desc()])
-    names = payments.select(F.col("payment_type").cast("int").alias("_code"), F.col("description").alias("payment_type_name"))
+    unique_rows = dedupe(
+        rows, ["pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "fare_amount"],
+        [F.col("taxi_type").desc(), F.col("payment_type").asc_nulls_last(), F.col("extracted_at").desc()])
+    names = payments.select(F.col("payment_type").alias("_code"), F.col("description").alias("payment_type_name"))
     return unique_rows.join(bounded_broadcast(names), F.col("payment_type") == F.col("_code"), "left").drop("_code")
 
 
@@ -304,14 +353,22 @@ def daily_report(staged: DataFrame) -> DataFrame:
         F.avg("fare_amount").alias("avg_fare"))
 
 
+def daily_payment_report(spark: SparkSession, root: str, start: str = "2024-01-01 00:00:00",
+                         end: str = "2024-04-01 00:00:00") -> DataFrame:
+    """Trips, total and mean fare per pickup day, service and payment name, straight from the raw trips."""
+    trips = read_services(spark, root, start, end)
+    return daily_report(stage_window(trips, read_table(spark, root, "payment_types"), start, end))
+
+
 def interval_trip_report(spark: SparkSession, root: str, start: str = "2024-02-01 00:00:00",
-                         end: str = "2024-03-01 00:00:00") -> DataFrame:
-    """Append raw trips, then rebuild staging and the daily report for [start, end) only."""
-    base = job_dir(spark, "interval_trips")
-    extracted_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    yellow = ingest_service(read_table(spark, root, "yellow_trips"), "yellow", extracted_at)
-    green = ingest_service(read_table(spark, root, "green_trips"), "green", extracted_at)
-    ingested = loads.commit(yellow.unionByName(green, allowMissingColumns=True), f"{base}/ingestion_trips")
+                         end: str = "2024-03-01 00:00:00", base: str | None = None) -> DataFrame:
+    """Append the raw trips of [start, end), then rebuild staging and the daily report for that window only.
+
+    ``base`` is the folder of the job's tables. A second run over it adds raw rows and leaves the
+    same report; without it the job starts in a new folder.
+    """
+    base = base or job_dir(spark, "interval_trips")
+    ingested = append_trips(read_services(spark, root, start, end), f"{base}/ingestion_trips")
     staged_new = stage_window(ingested, read_table(spark, root, "payment_types"), start, end)
     staging = loads.commit(loads.replace_interval(loads.read_latest(spark, f"{base}/staging_trips"), staged_new,
                                                   "pickup_datetime", start, end), f"{base}/staging_trips")
@@ -432,7 +489,9 @@ SELECT VendorID, count(*) AS trips FROM yellow_trips
 WHERE CAST(tpep_dropoff_datetime AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-03-15' GROUP BY 1
 """
 
-INTERVAL_TRIP_REPORT_SQL = f"""
+
+def _daily_report_sql(start: str, end: str) -> str:
+    return f"""
 WITH i AS (
   SELECT tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime, PULocationID AS pu,
          DOLocationID AS do_, fare_amount, CAST(payment_type AS INT) AS payment_type, 'yellow' AS taxi_type FROM yellow_trips
@@ -442,10 +501,15 @@ WITH i AS (
 ), s AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY pickup_datetime, dropoff_datetime, pu, do_, fare_amount
-                                 ORDER BY taxi_type, payment_type NULLS LAST) AS rn
-    FROM i WHERE pickup_datetime >= TIMESTAMP '2024-02-01' AND pickup_datetime < TIMESTAMP '2024-03-01') WHERE rn = 1
+                                 ORDER BY taxi_type DESC, payment_type NULLS LAST) AS rn
+    FROM i WHERE pickup_datetime >= TIMESTAMP '{start}' AND pickup_datetime < TIMESTAMP '{end}') WHERE rn = 1
 )
 SELECT CAST(pickup_datetime AS DATE) AS trip_date, taxi_type, p.description AS payment_type, count(*) AS trip_count,
        sum(fare_amount) AS total_fare, avg(fare_amount) AS avg_fare
 FROM s LEFT JOIN payment_types p ON s.payment_type = p.payment_type GROUP BY 1, 2, 3
 """
+
+
+INTERVAL_TRIP_REPORT_SQL = _daily_report_sql("2024-02-01", "2024-03-01")
+
+DAILY_PAYMENT_REPORT_SQL = _daily_report_sql("2024-01-01", "2024-04-01")

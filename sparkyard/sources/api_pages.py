@@ -5,6 +5,7 @@ these operators start from responses that have already landed as a table."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,37 @@ def route_responses(pages: DataFrame, status_col: str = "status_code", ignore_st
             F.concat(F.lit("status "), s.cast("string"))))
 
 
+@dataclass(frozen=True)
+class ResponseRule:
+    """Responses with this status and with this text in their body; None matches any."""
+    action: str
+    status: int | None = None
+    text: str | None = None
+
+    def matches(self, status: Column, body: Column) -> Column:
+        found = F.lit(True)
+        if self.status is not None:
+            found = found & status.eqNullSafe(F.lit(self.status))
+        if self.text is not None:
+            found = found & F.coalesce(F.contains(body, F.lit(self.text)), F.lit(False))
+        return found
+
+
+def apply_rules(pages: DataFrame, rules: Sequence[ResponseRule], status_col: str = "status_code",
+                body_col: str = "body") -> DataFrame:
+    """Add ``rule``, the 1-based number of the first rule that matches, and its ``action``.
+
+    Without a matching rule, statuses 400 to 599 are an 'error' and all others are kept.
+    """
+    status, body = F.col(status_col), F.col(body_col)
+    rule = F.lit(None).cast("int")
+    action = F.when(status.between(400, 599), "error").otherwise("keep")
+    for number, r in reversed(list(enumerate(rules, start=1))):
+        rule = F.when(r.matches(status, body), F.lit(number)).otherwise(rule)
+        action = F.when(r.matches(status, body), F.lit(r.action)).otherwise(action)
+    return pages.withColumns({"rule": rule, "action": action})
+
+
 def is_json_object(body: Column) -> Column:
     """True when the text parses as a JSON object."""
     return F.json_object_keys(body).isNotNull()

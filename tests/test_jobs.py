@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkyard.plans import blocks, faq
+from sparkyard.plans import blocks, faq, stocks, trips
 from sparkyard.sources import api_pages
 from sparkyard.sources.tables import read_table
 
@@ -91,6 +91,41 @@ def test_cursor_merge_rerun_is_a_no_op(spark, sf001):
     assert nxt.first()[0] == cursor
 
 
+def test_interval_report_rerun_keeps_raw_rows_and_report(spark, sf001, workdir):
+    first = sorted(trips.interval_trip_report(spark, sf001, base=workdir).collect(), key=str)
+    raw = spark.read.parquet(f"{workdir}/ingestion_trips").count()
+    files = set(spark.read.parquet(f"{workdir}/ingestion_trips").inputFiles())
+    again = sorted(trips.interval_trip_report(spark, sf001, base=workdir).collect(), key=str)
+    assert [r[:4] for r in again] == [r[:4] for r in first]
+    both = spark.read.parquet(f"{workdir}/ingestion_trips")
+    assert both.count() == 2 * raw and files < set(both.inputFiles())
+
+
+def test_period_ingest_appends_whole_months(spark, sf001):
+    got = {(r["taxi_type"], r["month"]): (r["count"], r["runs"]) for r in trips.trip_period_ingest(spark, sf001)
+           .groupBy("taxi_type", F.month("pickup_datetime").alias("month"))
+           .agg(F.count("*").alias("count"), F.count_distinct("extracted_at").alias("runs")).collect()}
+    yellow, green = (read_table(spark, sf001, f"{s}_trips") for s in ("yellow", "green"))
+    n = [trips.yellow_between(yellow, f"2024-0{m}-01 00:00:00", f"2024-0{m + 1}-01 00:00:00").count() for m in (1, 2, 3)]
+    g = [trips.green_between(green, f"2024-0{m}-01 00:00:00", f"2024-0{m + 1}-01 00:00:00").count() for m in (1, 2)]
+    assert got == {("yellow", 1): (n[0], 1), ("yellow", 2): (2 * n[1], 2), ("yellow", 3): (n[2], 1),
+                   ("green", 1): (g[0], 1), ("green", 2): (g[1], 1)}
+
+
+def test_snake_case():
+    names = ["VendorID", "RatecodeID", "PULocationID", "Airport_fee", "store_and_fwd_flag"]
+    assert [trips.snake_case(n) for n in names] == [
+        "vendor_id", "ratecode_id", "pu_location_id", "airport_fee", "store_and_fwd_flag"]
+
+
+def test_stock_model_table_is_finite_and_whole(spark, sf001, odd):
+    for root in (sf001, odd):
+        got = stocks.stock_model_table(spark, root).toPandas()
+        assert len(got) == stocks.stock_growth_features(spark, root).count()
+        assert np.isfinite(got.drop(columns=["ticker", "trade_date", "split"]).to_numpy(dtype=float)).all()
+        assert (got[stocks.STRONG_LABEL] <= got[stocks.LABEL]).all() and got["ln_volume"].max() > 0
+
+
 def test_token_usage_with_a_callers_tokenizer(spark, sf001):
     default = {r["course"]: r for r in faq.token_usage(spark, sf001).collect()}
     by_chars = {r["course"]: r for r in faq.token_usage(spark, sf001, tokenizer=list).collect()}

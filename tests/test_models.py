@@ -62,6 +62,21 @@ def test_duration_models(spark, sf001):
     assert sum(imp.values()) == pytest.approx(1.0, abs=1e-6) and max(imp, key=imp.get) == "trip_distance"
 
 
+def test_boosting_matches_a_hand_written_loop(spark):
+    from pyspark.ml.linalg import Vectors
+    x = np.arange(12.0)
+    y = np.array([3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5, 8], dtype=float)
+    rows = [(Vectors.dense([v]), float(t), fit) for v, t in zip(x, y) for fit in (True, False)]
+    got = duration.boosting_errors(spark.createDataFrame(rows, ["features", "duration", "fit"]), 0.3, 12, depth=1)
+    left, want = y - y.mean(), []
+    for _ in range(12):
+        def steps(k):
+            return np.where(x < k, left[:k].mean(), left[k:].mean())
+        left = left - 0.3 * min((steps(k) for k in range(1, 12)), key=lambda s: ((left - s) ** 2).sum())
+        want.append(np.sqrt((left ** 2).mean()))
+    np.testing.assert_allclose(got, want, rtol=1e-9)
+
+
 def test_boosted_curve_laws(spark, sf001):
     out = duration.boosted_validation_curve(spark, sf001).collect()
     for eta in (0.3, 0.1):
