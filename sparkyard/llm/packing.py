@@ -14,6 +14,7 @@ a lost task is simply repeated. What is left when a task ends is cut at powers o
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from array import array
 from bisect import bisect_left, bisect_right, insort
@@ -21,7 +22,9 @@ from collections import ChainMap
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,18 +36,53 @@ TIERS = (2048, 1024, 512, 256)
 POOL_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 17
 _STOPS = (",", ".")
+_WORD_END = "</w>"
+_LETTERS = 200  # longer words go to the library, whose time grows more slowly with length
 _FIELDS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                      ("ids", pa.binary()), ("doc_tokens", pa.int64()),
                      ("sequence_id", pa.int64()), ("offset", pa.int64()),
                      ("context", pa.int32()), ("step_group", pa.int64())])
 
 
+class LetterWords:
+    """Token ids of words made of the letters A to Z, many in one call.
+
+    A capital stands for a letter that ends its word, so words can follow one another without
+    spaces. This is exact for vocabularies that ignore case, number their tokens in the order of
+    the merges, and build every token of letters from the pair that its merge names.
+    """
+
+    def __init__(self, vocab: dict[str, int]):
+        ranks, ends = {}, []
+        for token, number in vocab.items():
+            word = token.removesuffix(_WORD_END)
+            if word.isascii() and word.isalpha() and word.islower():
+                ranks[(word if word == token else self.marked(word)).encode()] = number
+            if word != token:
+                ends.append(number)
+        self.coder = tiktoken.Encoding("letter words", pat_str="[a-z]*[A-Z]",
+                                       mergeable_ranks=ranks, special_tokens={})
+        self.is_end = np.zeros(max(vocab.values()) + 1, bool)
+        self.is_end[ends] = True
+
+    @staticmethod
+    def marked(word: str) -> str:
+        return word[:-1].lower() + word[-1].upper()
+
+    def encode(self, words: list[str]) -> Iterator[bytes]:
+        ids = self.coder.encode_to_numpy("".join(map(self.marked, words)), disallowed_special=())
+        ends = (4 * (np.flatnonzero(self.is_end[ids]) + 1)).tolist()
+        packed = ids.astype("<u4").tobytes()
+        return (packed[start:end] for start, end in zip([0, *ends], ends, strict=False))
+
+
 class WordTokenizer:
     """Token ids of texts under a vocabulary whose tokens never cross a space."""
 
     def __init__(self, content: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content.decode())
+        self.letters = LetterWords(json.loads(content)["model"]["vocab"])
         self.stops = {stop: array("I", self.tokenizer.encode(stop, add_special_tokens=False).ids)
                       .tobytes() for stop in _STOPS}
         self.words = WordMemo(self._ids, limit=12_000_000)
@@ -52,10 +90,13 @@ class WordTokenizer:
     def _ids(self, words: list[str]) -> Iterator[bytes]:
         """A comma or stop after a letter is a token of its own, so the word before is looked up."""
         bare = [w[:-1] if w[-1:] in _STOPS and w[-2:-1].isalpha() else w for w in words]
-        new = list(set(bare) - self.words.known.keys())
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = {word: array("I", found.ids).tobytes()
-               for word, found in zip(new, coded, strict=True)}
+        new = set(bare) - self.words.known.keys()
+        plain = [w for w in new if len(w) <= _LETTERS and w.isascii() and w.isalpha()]
+        ids = dict(zip(plain, self.letters.encode(plain), strict=True))
+        other = list(new - ids.keys())
+        coded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        ids |= {word: array("I", found.ids).tobytes()
+                for word, found in zip(other, coded, strict=True)}
         known = ChainMap(ids, self.words.known)
         return (known[b] if b == w else known[b] + self.stops[w[-1]]
                 for b, w in zip(bare, words, strict=True))

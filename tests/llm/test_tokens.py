@@ -1,6 +1,7 @@
 """Encoding, counting and packing against the public tokenizer libraries."""
 
 import hashlib
+import json
 import os
 import random
 
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from sparkyard.llm.byte_bpe import SPLIT_PATTERN, encode_texts, parse_ranks
 from sparkyard.llm.common import tokenizer_file
-from sparkyard.llm.packing import pack_documents
+from sparkyard.llm.packing import LetterWords, pack_documents
 from sparkyard.llm.token_counts import Transducer, chunk_maps, count_tokens, scan_total
 
 SCHEMA = "doc_id long, text string, n_tokens string"  # the last name clashes with a result
@@ -77,6 +78,17 @@ def test_every_token_is_packed_once(spark):
         assert ends.iloc[-1] <= 2048 and ends.iloc[-1].bit_count() == 1
 
 
+def test_letter_words_match_the_library():
+    content = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_str(content.decode())
+    rnd = random.Random(7)
+    words = ["".join(rnd.choices(letters, k=rnd.randrange(1, 40)))
+             for letters in ("ab", "abcdeilnorst", "aeinorstAEINORST") for _ in range(3000)]
+    got = list(LetterWords(json.loads(content)["model"]["vocab"]).encode(words))
+    assert got == [np.array(found.ids, "<u4").tobytes()
+                   for found in library.encode_batch(words, add_special_tokens=False)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert encode_texts(empty, tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
