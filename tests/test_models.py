@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sparkyard.operators import logistic as LR, models as ML
 from sparkyard.plans import bank, duration, stocks, warehouse
+from sparkyard.sources.tables import read_table
 
 
 def test_subscription_logistic_reaches_the_optimum(spark, sf001):
@@ -79,9 +80,14 @@ def test_boosting_matches_a_hand_written_loop(spark):
 
 def test_boosted_curve_laws(spark, sf001):
     out = duration.boosted_validation_curve(spark, sf001).collect()
+    month = duration.tree_rows(read_table(spark, sf001, "yellow_trips"), "train").selectExpr(
+        "duration", "dayofmonth(tpep_pickup_datetime) <= 20 AS fit").toPandas()
+    mean_error = ((month.duration[~month.fit] - month.duration[month.fit].mean()) ** 2).mean() ** 0.5
     for eta in (0.3, 0.1):
         rows = [r for r in out if r["eta"] == eta]
         assert len(rows) == 100 and sum(r["first_worsening"] for r in rows) == 1
+        last = max(rows, key=lambda r: r["round"])
+        assert last["val_rmse"] < mean_error
 
 
 def test_forest_search_laws(spark, sf001):
