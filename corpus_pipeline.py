@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences.
 
 Toxic documents go, lines that many documents share stay only where they first occur, one
-document of each near-duplicate group stays, secrets are masked, and the rest is packed. Each
-stage's result is written as Parquet in the cluster's shared folder and read by the next one,
-so a lost executor costs at most part of a stage.
+document of each near-duplicate group stays, long lines that two of the remaining documents share
+stay only where they first occur, secrets are masked, and the rest is packed. Each stage's result
+is written as Parquet in the cluster's shared folder and read by the next one, so a lost executor
+costs at most part of a stage.
 """
 
 from __future__ import annotations
@@ -42,6 +43,16 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_near_duplicates(docs)
 
 
+def drop_long_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without lines of 50 words or more that another holds, except the first.
+
+    This follows the removal of near copies: before it, a copy would lose the lines that show
+    what it is a copy of, and its changed lines would stay.
+    """
+    kept = drop_common_lines(docs, min_docs=2, keep_first=True, min_words=50)
+    return kept.withColumn("n_chars", text_length()).select(docs.columns)
+
+
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their secrets masked."""
     return mask_secrets(docs).withColumn("n_chars", text_length())
@@ -56,6 +67,7 @@ STAGES = [
     ("toxicity", drop_toxic),
     ("line dedup", drop_shared_lines),
     ("near dedup", drop_copies),
+    ("long lines", drop_long_lines),
     ("secrets", hide_secrets),
     ("packing", pack),
 ]

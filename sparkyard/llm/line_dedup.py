@@ -38,8 +38,11 @@ def _with_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .withColumn("_hash", F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))))
 
 
-def line_hashes(keyed: DataFrame, text_col: str) -> DataFrame:
-    """One row per line that has characters: its hash, document, position and line count."""
+def line_hashes(keyed: DataFrame, text_col: str, min_words: int = 0) -> DataFrame:
+    """One row per line that has characters: its hash, document, position and line count.
+
+    Lines of fewer than ``min_words`` words are left out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, place, row, total = [], [], [], []
@@ -47,7 +50,7 @@ def line_hashes(keyed: DataFrame, text_col: str) -> DataFrame:
                 lines = (value.as_py() or "").encode().lower().split(b"\n")
                 for at, line in enumerate(lines):
                     line = line.strip(_BLANKS)
-                    if line:
+                    if line and (not min_words or len(line.split()) >= min_words):
                         digests.append(xxhash.xxh3_128_digest(line))
                         place.append(at)
                         row.append(i)
@@ -110,7 +113,8 @@ def keep_bitmap(dropped: pd.Series, n_lines: pd.Series) -> pd.Series:
 
 
 def common_line_bitmaps(docs: DataFrame, min_docs: int, keep_first: bool = False,
-                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                        id_col: str = "doc_id", text_col: str = "text",
+                        min_words: int = 0) -> DataFrame:
     """Keep-bitmaps of the documents that hold lines found in at least ``min_docs`` documents.
 
     A document is identified by its id and the hash of its text, so an exact repeat of a row
@@ -119,7 +123,7 @@ def common_line_bitmaps(docs: DataFrame, min_docs: int, keep_first: bool = False
     """
     spark = docs.sparkSession
     path = job_dir(spark, "line-hashes")
-    line_hashes(_with_key(docs, id_col, text_col), text_col).write.parquet(path)
+    line_hashes(_with_key(docs, id_col, text_col), text_col, min_words).write.parquet(path)
     order = ["key", "key2", "_id", "_hash"]
     kinds = "key long, key2 long, _id long, _hash long, line int, n_lines int"
     streamed_path = job_dir(spark, "line-keys")
@@ -173,13 +177,15 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id",
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                      id_col: str = "doc_id", text_col: str = "text",
+                      min_words: int = 0) -> DataFrame:
     """Documents without the lines that ``min_docs`` or more of them share.
 
     Lines are equal when they match after trimming white space and lower-casing A to Z; blank
-    lines are never dropped. Columns stay as they are, ``n_dropped`` is added.
+    lines and lines of fewer than ``min_words`` words are never dropped. Columns stay as they
+    are, ``n_dropped`` is added.
     """
-    bitmaps = common_line_bitmaps(docs, min_docs, keep_first, id_col, text_col)
+    bitmaps = common_line_bitmaps(docs, min_docs, keep_first, id_col, text_col, min_words)
     return apply_bitmaps(docs, bitmaps, id_col, text_col)
 
 
