@@ -6,6 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from sparkyard.operators import loads, relational as RL, timeseries as TS
+from sparkyard.plans import warehouse
 from sparkyard.sources import files, tables
 
 
@@ -37,6 +38,16 @@ def test_files_and_materialize(spark, workdir):
     assert loads.materialize(df, "t", "append", f"{workdir}/m").count() == 20
 
 
+def test_one_gzip_file_is_converted_by_several_tasks(spark, workdir):
+    text = spark.range(1000).select(*(
+        (F.lit("2024-01-01 00:00:00") if c.endswith("datetime") else F.col("id").cast("string")).alias(c)
+        for c in warehouse.CONVERTED_COLUMNS))
+    files.write_csv(text.coalesce(1), f"{workdir}/trips.csv.gz")
+    table = warehouse.convert_trip_csv(spark, f"{workdir}/trips.csv.gz", f"{workdir}/trips")
+    assert table.agg(F.count("*"), F.sum("payment_type")).first() == (1000, 499500)
+    assert spark.read.parquet(f"{workdir}/trips_files").count() == spark.sparkContext.defaultParallelism
+
+
 def test_map_records_may_drop_rows(spark):
     df = spark.createDataFrame([(1,), (2,), (3,)], "n long")
     out = RL.map_records(df, lambda b: b[b["n"] % 2 == 1].assign(sq=lambda x: x["n"] ** 2), "n long, sq long")
