@@ -60,6 +60,7 @@ class Codec:
     def __init__(self, content: bytes):
         self.ranks = ranks = parse_ranks(content)
         self.token_of = {rank: token for token, rank in ranks.items()}
+        self.decimal = {rank: str(rank) for rank in self.token_of}
         self.split = regex.compile(SPLIT_PATTERN)
         self.merger = PairMerger(
             (ranks[bytes([b])] for b in range(256)),
@@ -105,13 +106,12 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = once_per_worker(("byte_bpe", key), lambda: Codec(vocabulary))
-        decimal = once_per_worker(("decimal", key), lambda: {i: str(i) for i in codec.token_of})
         for batch in batches:
             counts, coded, decoded = [], [], []
             for block in text_blocks(value.as_py() for value in batch.column(1)):
                 for ids in codec.encode(block):
                     counts.append(len(ids))
-                    joined = " ".join(map(decimal.__getitem__, ids)).encode()
+                    joined = " ".join(map(codec.decimal.__getitem__, ids)).encode()
                     coded.append(hashlib.sha256(joined).hexdigest())
                     decoded.append(hashlib.sha256(codec.decode(ids)).hexdigest())
             yield pa.RecordBatch.from_arrays(

@@ -14,9 +14,11 @@ _BUILT: dict[Any, Any] = {}
 def once_per_worker(key: Any, build: Callable[[], Any]) -> Any:
     """Build a value on first use in this Python process and hand out the same one later.
 
-    Spark reuses Python workers, so compiled tables survive from task to task.
+    Spark reuses Python workers, so compiled tables survive from task to task. Only the value
+    asked for last is kept: an operator's tables and memos go when another operator starts.
     """
     if key not in _BUILT:
+        _BUILT.clear()
         _BUILT[key] = build()
     return _BUILT[key]
 
