@@ -34,44 +34,57 @@ from sparkyard.llm.common import once_per_worker, table, text_blocks, tokenizer_
 from sparkyard.session import job_dir
 
 PAIRS_PER_PASS = 4_000_000
-MEMO_WORDS = 400_000
+MEMO_WORDS = 600_000
 BLOCK_CHARS = 4_000_000
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_OTHER_SPACE = re.compile(r" (?:\s|\Z)|\s |\A ")
+_SPACE_BEFORE, _SPACE_AFTER = re.compile(r"\s "), re.compile(r" \s")
 _ID = 32  # bits of a pair that hold the second id
 
 
 def split_words(text: str) -> list[str]:
     """Cut a text at every single space that has a word on both sides."""
-    return _LONE_SPACE.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+    if (text[:1] == " " or text[-1:] == " " or _SPACE_AFTER.search(text)
+            or _SPACE_BEFORE.search(text)):
+        return _LONE_SPACE.split(text)
+    return text.split(" ")
 
 
-def diagonal_runs(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """Stretches of groups of two rising lists that end alike: (a from, a to, b from, b to).
+def irregular_groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
+    """Groups between common ends of two rising lists that end alike, where tokens aren't one to one.
 
-    A stretch holds either equally many tokens of both, each a group, or one irregular group.
+    Each is (a from, a to, b from, b to). Tokens outside of them match at the current shift.
     """
+    found = []
     i = j = 0
     while i < len(a):
-        start, step = i, 1
+        step = 1
         while a[i:i + step] == b[j:j + step] and i < len(a):
             i, j, step = i + step, j + step, step * 2
         while step > 1:
             step //= 2
             if a[i:i + step] == b[j:j + step]:
                 i, j = i + step, j + step
-        i, j = min(i, len(a)), min(j, len(b))
-        if i > start:
-            yield start, i, j - (i - start), j
         if i < len(a):
             from_a, from_b = i, j
-            while a[i] != b[j]:
-                if a[i] < b[j]:
+            end_a, end_b = a[i], b[j]
+            while end_a != end_b:
+                if end_a < end_b:
                     i += 1
+                    end_a = a[i]
                 else:
                     j += 1
+                    end_b = b[j]
             i, j = i + 1, j + 1
-            yield from_a, i, from_b, j
+            found.append((from_a, i, from_b, j))
+    return found
+
+
+def closing(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of ``size`` tokens end a group: all but those before the last in irregular groups."""
+    change = np.zeros(size + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, ends - 1, -1)
+    return np.cumsum(change[:-1]) == 0
 
 
 class Words(NamedTuple):
@@ -96,7 +109,9 @@ class Aligner:
         self.bytes_a[list(tokens.values())] = list(map(len, tokens))
         self.token_b = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = np.array(list(map(len, self.token_b)))
-        self.decimal = list(map(str, range(max(len(self.bytes_a), len(self.bytes_b)))))
+        numbers = range(max(len(self.bytes_a), len(self.bytes_b)))
+        self.inside, self.half, self.whole = (
+            np.array([f"{i}{mark}" for i in numbers], object) for mark in ",|;")
 
     def _piece_bytes(self, number: int) -> bytes:
         piece = self.b.id_to_piece(number)
@@ -111,66 +126,79 @@ class Aligner:
         """
         ids, at = [], 0
         for end in [*(i + 1 for i, word in enumerate(words) if word[-1:].isspace()), len(words)]:
-            joined = "".join(map(" ".__add__, words[at:end]))
+            joined = " ".join(["", *words[at:end]])
             ids.append(self.a.encode_to_numpy(joined, disallowed_special=()))
             at = end
         return np.concatenate(ids).astype(np.int64)
 
-    def align(self, words: list[str]) -> Words:
+    def _encode_b(self, words: list[str], sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Ids of all words, their sizes, tokens per word, and the words that they don't spell.
+
+        A word that isn't spelt gets one token of its size in place of the real ones.
+        """
+        coded = self.b.encode(words, num_threads=1)
+        ids = np.fromiter(chain.from_iterable(coded), np.int64)
+        per_word = np.fromiter(map(len, coded), np.int64, len(coded))
+        lengths = self.bytes_b[ids]
+        spelt = np.add.reduceat(lengths, np.cumsum(per_word) - per_word) == sizes
+        joined = b"".join(map(self.token_b.__getitem__, ids.tolist()))
+        if spelt.all() and joined == (" " + " ".join(words)).encode():
+            return ids, lengths, per_word, np.zeros(len(words), bool)
+        broken = np.array([b"".join(map(self.token_b.__getitem__, found)) != b" " + word.encode()
+                           for found, word in zip(coded, words, strict=True)])
+        real = ~np.repeat(broken, per_word)
+        real[(np.cumsum(per_word) - 1)[broken]] = True
+        per_word[broken] = 1
+        lengths = lengths[real]
+        lengths[(np.cumsum(per_word) - 1)[broken]] = sizes[broken]
+        return ids[real], lengths, per_word, broken
+
+    def align(self, words: list[str], with_groups: bool = True) -> Words:
         """Align each word, a space before it."""
-        data = [b" " + word.encode() for word in words]
-        ends = np.cumsum(list(map(len, data)))
+        sizes = np.array([len(word.encode()) + 1 for word in words])
+        ends = np.cumsum(sizes)
         ids_a = self._encode_a(words)
-        coded = self.b.encode(words, num_threads=1)
-        spelt = [b"".join(map(self.token_b.__getitem__, ids)) for ids in coded]
-        broken = np.array([x != y for x, y in zip(spelt, data, strict=True)], bool)
-        ends_a = np.cumsum(self.bytes_a[ids_a])
-        if broken.any():  # a token as long as the word stands for its real ones
-            coded = [[0] if bad else ids for ids, bad in zip(coded, broken, strict=True)]
-        ids_b = np.fromiter(chain.from_iterable(coded), np.int64)
-        sizes = self.bytes_b[ids_b]
-        last_b = np.cumsum(list(map(len, coded)))
-        sizes[last_b[broken] - 1] = np.diff(ends, prepend=0)[broken]
-        ends_b = np.cumsum(sizes)
-
-        texts_a = list(map(self.decimal.__getitem__, ids_a.tolist()))
-        texts_b = list(map(self.decimal.__getitem__, ids_b.tolist()))
-        list_a, list_b = ends_a.tolist(), ends_b.tolist()
-        groups: list[str] = []
-        group_ends: list[int] = []
-        link_a: list[int] = []
-        link_b: list[int] = []
-        for a0, a1, b0, b1 in diagonal_runs(list_a, list_b):
-            if a1 - a0 == b1 - b0 and list_a[a0] == list_b[b0]:
-                groups += map("|".join, zip(texts_a[a0:a1], texts_b[b0:b1], strict=True))
-                group_ends += list_a[a0:a1]
-                link_a += range(a0, a1)
-                link_b += range(b0, b1)
-                continue
-            groups.append(",".join(texts_a[a0:a1]) + "|" + ",".join(texts_b[b0:b1]))
-            group_ends.append(list_a[a1 - 1])
-            while a0 < a1:
-                link_a.append(a0)
-                link_b.append(b0)
-                end_a, end_b = list_a[a0], list_b[b0]
-                a0 += end_a <= end_b
-                b0 += end_b <= end_a
-        last_group = np.searchsorted(group_ends, ends) + 1
-        pairs = (ids_a[link_a] << _ID) | ids_b[link_b]
-        word_of_pair = np.searchsorted(ends, ends_a[link_a])
-        figures = np.stack([np.diff(np.searchsorted(ends_a, ends) + 1, prepend=0),
-                            np.diff(last_b, prepend=0), np.diff(last_group, prepend=0),
-                            np.bincount(word_of_pair, minlength=len(words))], axis=1)
-        firsts = [0, *last_group.tolist()]
-        return Words([";".join(groups[i:j]) for i, j in zip(firsts, firsts[1:], strict=False)],
-                     figures, pairs, word_of_pair, broken)
+        ids_b, lengths_b, n_b, broken = self._encode_b(words, sizes)
+        ends_a, ends_b = np.cumsum(self.bytes_a[ids_a]), np.cumsum(lengths_b)
+        irregular = np.array(irregular_groups(ends_a.tolist(), ends_b.tolist()), np.int64)
+        a0, a1, b0, b1 = irregular.reshape(-1, 4).T
+        closes_a, closes_b = closing(len(ids_a), a0, a1), closing(len(ids_b), b0, b1)
+
+        # Tokens that close a group overlap; each other token overlaps the one around its end.
+        inner_a, inner_b = np.flatnonzero(~closes_a), np.flatnonzero(~closes_b)
+        link_a = np.concatenate([np.flatnonzero(closes_a), inner_a,
+                                 np.searchsorted(ends_a, ends_b[inner_b])])
+        link_b = np.concatenate([np.flatnonzero(closes_b),
+                                 np.searchsorted(ends_b, ends_a[inner_a]), inner_b])
+        word_of_a = np.searchsorted(ends, ends_a)
+        word_of_pair = word_of_a[link_a]
+        n_a = np.bincount(word_of_a, minlength=len(words))
+        n_groups = np.bincount(word_of_a[closes_a], minlength=len(words))
+        figures = np.stack([n_a, n_b, n_groups, np.bincount(word_of_pair, minlength=len(words))],
+                           axis=1)
+        groups = self._group_texts(ids_a, ids_b, closes_a, closes_b, n_a + n_b) \
+            if with_groups else []
+        return Words(groups, figures, (ids_a[link_a] << _ID) | ids_b[link_b], word_of_pair, broken)
+
+    def _group_texts(self, ids_a: np.ndarray, ids_b: np.ndarray, closes_a: np.ndarray,
+                     closes_b: np.ndarray, per_word: np.ndarray) -> list[str]:
+        """Each word's groups as ``a1,a2|b1;a3|b2``."""
+        to_a, to_b = np.flatnonzero(closes_a) + 1, np.flatnonzero(closes_b) + 1
+        before_b = np.concatenate([[0], to_b[:-1]])  # tokens of b in earlier groups
+        parts = np.empty(len(ids_a) + len(ids_b), object)
+        parts[np.arange(len(ids_a)) + np.repeat(before_b, np.diff(to_a, prepend=0))] = np.where(
+            closes_a, self.half[ids_a], self.inside[ids_a])
+        parts[np.arange(len(ids_b)) + np.repeat(to_a, np.diff(to_b, prepend=0))] = np.where(
+            closes_b, self.whole[ids_b], self.inside[ids_b])
+        texts, ends = parts.tolist(), np.cumsum(per_word).tolist()
+        return ["".join(texts[i:j])[:-1] for i, j in zip([0, *ends], ends, strict=False)]
 
 
 class WordTable:
     """Numbers words as they occur and keeps what the aligner found about each."""
 
-    def __init__(self, aligner: Aligner):
-        self.aligner = aligner
+    def __init__(self, aligner: Aligner, with_groups: bool):
+        self.aligner, self.with_groups = aligner, with_groups
         self.clear()
 
     def clear(self) -> None:
@@ -183,10 +211,10 @@ class WordTable:
 
     def add(self, words: set[str]) -> Words | None:
         """Align the words that are new; None if there are none."""
-        new = sorted(words - self.number.keys())
+        new = list(words - self.number.keys())
         if not new:
             return None
-        first, found = len(self.number), self.aligner.align(new)
+        first, found = len(self.number), self.aligner.align(new, self.with_groups)
         self.number.update(zip(new, range(first, first + len(new)), strict=True))
         self.broken.update(new[i] for i in np.flatnonzero(found.broken))
         self.found.append((first, found))
@@ -209,7 +237,7 @@ def count_pairs(docs: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
     """How often tokens of each pair of ids overlap in all texts: ``pair``, ``b``, ``links``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTable(_aligner(ranks, pieces))
+        words = WordTable(_aligner(ranks, pieces), with_groups=False)
         seen = np.zeros(0, np.int64)
 
         def counted() -> pa.RecordBatch:
@@ -258,7 +286,7 @@ class PairCounts(NamedTuple):
         """A row per word: pairs that are their second id's best, and the sum of the counts."""
         at = np.minimum(np.searchsorted(self.pair, words.pairs), len(self.pair) - 1)
         met = self.pair[at] == words.pairs
-        size = len(words.groups)
+        size = len(words.figures)
         best = np.bincount(words.word_of_pair[met & self.best[at]], minlength=size)
         total = np.zeros(size, np.int64)
         np.add.at(total, words.word_of_pair[met], self.links[at[met]])
@@ -319,7 +347,7 @@ def score_documents(docs: DataFrame, ranks: bytes, pieces: bytes, block: PairCou
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = PairCounts(*shared.value)
-        words = WordTable(_aligner(ranks, pieces))
+        words = WordTable(_aligner(ranks, pieces), with_groups=True)
         figures, groups = np.zeros((0, 6), np.int64), []
         for batch in batches:
             rows, hashes = [], []

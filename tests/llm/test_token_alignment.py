@@ -10,7 +10,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from sparkyard.llm.common import tokenizer_file
-from sparkyard.llm.token_alignment import align_tokenizers, diagonal_runs, document_alignment
+from sparkyard.llm.token_alignment import align_tokenizers, document_alignment, irregular_groups
 from sparkyard.llm.token_counts import byte_alphabet
 
 COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
@@ -103,14 +103,13 @@ def test_documents_of_the_odd_table(spark, odd):
         assert (same[:5], same[7]) == (row[:5], row[7])
 
 
-def test_runs_cover_both_lists():
+def test_groups_of_random_lists():
     rng = random.Random(1)
     for _ in range(2000):
         top = rng.randint(1, 40)
         a, b = (sorted({*rng.sample(range(top), rng.randint(0, top)), top}) for _ in range(2))
-        runs = list(diagonal_runs(a, b))
-        assert [i for a0, a1, _, _ in runs for i in range(a0, a1)] == list(range(len(a)))
-        assert [j for *_, b0, b1 in runs for j in range(b0, b1)] == list(range(len(b)))
-        for a0, a1, b0, b1 in runs:
-            common = set(a[a0:a1]) & set(b[b0:b1])
-            assert a[a0:a1] == b[b0:b1] or common == {a[a1 - 1]}
+        common = sorted({*a} & {*b})
+        spans = [(*[side.index(end) + 1 for side in (a, b)],) for end in common]
+        expected = [(a0, a1, b0, b1) for (a0, b0), (a1, b1) in zip([(0, 0), *spans], spans)
+                    if (a1 - a0, b1 - b0) != (1, 1)]
+        assert irregular_groups(a, b) == expected
