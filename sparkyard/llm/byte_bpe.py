@@ -33,7 +33,7 @@ from sparkyard.llm.pair_merges import PairMerger
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-_SPACE_INSIDE_RUN = re.compile(r"(?<=\s) \s")
+_SPACE_INSIDE_RUN = re.compile(r"(?<=\s) (?:\s|\Z)")
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:

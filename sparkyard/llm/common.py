@@ -6,7 +6,8 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _BUILT: dict[Any, Any] = {}
 
@@ -28,6 +29,16 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of a document as one struct, safe from the names that an operator uses."""
+    return F.struct(*(F.col(f"`{name}`") for name in docs.columns))
+
+
+def row_columns(docs: DataFrame, row: str, **changed: Column) -> list[Column]:
+    """The columns of ``docs`` back from the struct ``row``, some with a new value."""
+    return [changed.get(name, F.col(f"{row}.`{name}`")).alias(name) for name in docs.columns]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """A vocabulary file's content, read where the job is planned and shipped to the tasks.
 

@@ -26,19 +26,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType
 
-from sparkyard.llm.common import table
+from sparkyard.llm.common import row_columns, table, whole_row
 from sparkyard.session import job_dir
 
 _BLANKS = b" \t\n\v\f\r"
 
 
 def _with_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Adds a document's identity: its id and a hash of its text, so full repeats are one."""
-    return (docs.withColumn("_id", F.col(id_col).cast("long"))
-            .withColumn("_hash", F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))))
+    """Each whole document (``doc``) with its text and its identity.
+
+    That is its id and a hash of its text, so full repeats are one.
+    """
+    text = F.col(text_col).cast("string")
+    return docs.select(F.col(id_col).cast("long").alias("_id"),
+                       F.xxhash64(F.coalesce(text, F.lit(""))).alias("_hash"),
+                       text.alias("text"), whole_row(docs).alias("doc"))
 
 
-def line_hashes(keyed: DataFrame, text_col: str, min_words: int = 0) -> DataFrame:
+def line_hashes(keyed: DataFrame, min_words: int = 0) -> DataFrame:
     """One row per line that has characters: its hash, document, position and line count.
 
     Lines of fewer than ``min_words`` words are left out.
@@ -63,7 +68,7 @@ def line_hashes(keyed: DataFrame, text_col: str, min_words: int = 0) -> DataFram
                  pa.array(total, pa.int32())],
                 names=["key", "key2", "_id", "_hash", "line", "n_lines"])
 
-    return keyed.select("_id", "_hash", F.col(text_col).cast("string").alias("text")).mapInArrow(
+    return keyed.select("_id", "_hash", "text").mapInArrow(
         run, "key long, key2 long, _id long, _hash long, line int, n_lines int")
 
 
@@ -123,7 +128,7 @@ def common_line_bitmaps(docs: DataFrame, min_docs: int, keep_first: bool = False
     """
     spark = docs.sparkSession
     path = job_dir(spark, "line-hashes")
-    line_hashes(_with_key(docs, id_col, text_col), text_col, min_words).write.parquet(path)
+    line_hashes(_with_key(docs, id_col, text_col), min_words).write.parquet(path)
     order = ["key", "key2", "_id", "_hash"]
     kinds = "key long, key2 long, _id long, _hash long, line int, n_lines int"
     streamed_path = job_dir(spark, "line-keys")
@@ -155,6 +160,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """The documents with their dropped lines removed and ``n_dropped`` added.
 
+    Other columns come back as they are, whatever their names; a column ``n_dropped`` of the
+    documents' own stays in place of the count.
+
     Texts without common lines come back unchanged, null texts stay null.
     """
     @pandas_udf("string")
@@ -170,10 +178,10 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id",
     marked = bitmaps.select(F.coalesce("_id", F.lit(-1)).alias("_id"), "_hash",
                             F.col("keep").alias("_keep"), F.col("n_dropped").alias("_dropped"))
     keyed = _with_key(docs, id_col, text_col).withColumn("_id", F.coalesce("_id", F.lit(-1)))
-    return (keyed.join(marked, ["_id", "_hash"], "left")
-            .withColumn(text_col, kept_lines(F.col(text_col), F.col("_keep")))
-            .withColumn("n_dropped", F.coalesce("_dropped", F.lit(0)))
-            .drop("_id", "_hash", "_keep", "_dropped"))
+    kept = keyed.join(marked, ["_id", "_hash"], "left")
+    added = [] if "n_dropped" in docs.columns else [
+        F.coalesce("_dropped", F.lit(0)).alias("n_dropped")]
+    return kept.select(*row_columns(docs, "doc", **{text_col: kept_lines("text", "_keep")}), *added)
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False,

@@ -16,10 +16,12 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import unicodedata
 from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import ChainMap
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -44,6 +46,15 @@ _FIELDS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", p
                      ("context", pa.int32()), ("step_group", pa.int64())])
 
 
+@cache
+def ends_in_letter(char: str) -> bool:
+    """Whether a character still ends in a letter once it is composed and lower-cased.
+
+    Some letters become a letter and a mark, which would join a stop that follows.
+    """
+    return unicodedata.normalize("NFC", char).lower()[-1:].isalpha()
+
+
 class LetterWords:
     """Token ids of words made of the letters A to Z, many in one call.
 
@@ -85,11 +96,11 @@ class WordTokenizer:
         self.letters = LetterWords(json.loads(content)["model"]["vocab"])
         self.stops = {stop: array("I", self.tokenizer.encode(stop, add_special_tokens=False).ids)
                       .tobytes() for stop in _STOPS}
-        self.words = WordMemo(self._ids, limit=12_000_000)
+        self.words = WordMemo(self._ids)
 
     def _ids(self, words: list[str]) -> Iterator[bytes]:
         """A comma or stop after a letter is a token of its own, so the word before is looked up."""
-        bare = [w[:-1] if w[-1:] in _STOPS and w[-2:-1].isalpha() else w for w in words]
+        bare = [w[:-1] if w[-1:] in _STOPS and ends_in_letter(w[-2:-1]) else w for w in words]
         new = set(bare) - self.words.known.keys()
         plain = [w for w in new if len(w) <= _LETTERS and w.isascii() and w.isalpha()]
         ids = dict(zip(plain, self.letters.encode(plain), strict=True))

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkyard.llm.common import table
+from sparkyard.llm.common import row_columns, table, whole_row
 
 # Kinds of known secrets in reporting order: pattern, the group that must be long, its length.
 KNOWN = (
@@ -138,21 +138,25 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]", text_col: str = "text") -> DataFrame:
-    """Texts with every secret replaced; overlapping spans are covered by one mask."""
-    found = find_secrets(docs, text_col)
+    """Texts with every secret replaced; overlapping spans are covered by one mask.
+
+    Other columns come back as they are, whatever their names.
+    """
+    text = F.col("text")
+    found = find_secrets(docs.select(F.col(text_col).alias("text"), whole_row(docs).alias("doc")))
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
     def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col(text_col), state["at"] + 1, span["start"] - state["at"])
+        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
         return F.struct(
             F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mask)))
             .otherwise(state["out"]).alias("out"),
             F.greatest(state["at"], span["end"]).alias("at"))
 
     masked = F.aggregate("secrets", start, step, lambda s: F.concat(
-        s["out"], F.substring(F.col(text_col), s["at"] + 1, F.length(text_col))))
-    return found.withColumn(text_col, F.when(F.size("secrets") > 0, masked)
-                            .otherwise(F.col(text_col))).drop("secrets")
+        s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return found.select(*row_columns(docs, "doc", **{
+        text_col: F.when(F.size("secrets") > 0, masked).otherwise(text)}))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

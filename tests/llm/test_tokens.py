@@ -1,5 +1,6 @@
 """Encoding, counting and packing against the public tokenizer libraries."""
 
+import base64
 import hashlib
 import json
 import os
@@ -9,7 +10,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from sparkyard.llm.byte_bpe import SPLIT_PATTERN, encode_texts, parse_ranks
+from sparkyard.llm.byte_bpe import SPLIT_PATTERN, Codec, encode_texts, parse_ranks
 from sparkyard.llm.common import tokenizer_file
 from sparkyard.llm.packing import LetterWords, pack_documents
 from sparkyard.llm.token_counts import Transducer, chunk_maps, count_tokens, scan_total
@@ -94,3 +95,26 @@ def test_empty_tables(spark):
     assert encode_texts(empty, tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
     assert count_tokens(empty, tokenizer_file("byte_bpe_50k.json"), 1).count() == 0
     assert pack_documents(empty, tokenizer_file("word_bpe_49k.json"), 1).count() == 0
+
+
+def test_stops_after_letters_that_end_in_a_mark(spark):
+    """Made-up words: such letters lower-case or compose to a letter and a mark."""
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rnd = random.Random(8)
+    texts = ["".join(rnd.choices(["İ", "क़", "é", "a", "Ä", ".", ",", " ", "\n"], k=30))
+             for _ in range(200)]
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    got = {i: [] for i in range(len(texts))}
+    frame = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                           vocabulary, end_id=1)
+    for r in sorted(frame.collect(), key=lambda r: r.start):
+        got[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert got == {i: [*library.encode(text, add_special_tokens=False).ids, 1]
+                   for i, text in enumerate(texts)}
+
+
+def test_spaces_at_the_end_stay_together():
+    """A vocabulary with a token of two spaces needs them in one piece."""
+    tokens = [bytes([b]) for b in range(256)] + [b"  "]
+    content = b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate(tokens))
+    assert list(Codec(content).encode(["a  ", "a  b "])) == [[97, 256], [97, 32, 32, 98, 32]]
