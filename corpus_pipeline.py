@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Toxic documents go, lines that many documents share stay only where they first occur, one
-document of each near-duplicate group stays, long lines that two of the remaining documents share
-stay only where they first occur, secrets are masked, and the rest is packed. Each stage's result
+document of each near-duplicate group stays (and of long lines that two of them still share, the
+first), secrets are masked, and the rest is packed. Each stage's result
 is written as Parquet in the cluster's shared folder and read by the next one, so a lost executor
 costs at most part of a stage.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkyard.llm.common import table
+from sparkyard.llm.common import table, whole_row
 from sparkyard.llm.line_dedup import drop_common_lines
 from sparkyard.llm.near_dedup import drop_near_duplicates
 from sparkyard.llm.packing import pack_for_training
@@ -28,8 +28,9 @@ def text_length() -> Column:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity chain doesn't reject."""
-    flagged = flag_toxic(docs, table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    return flagged.where("NOT toxic").select(docs.columns)
+    flagged = flag_toxic(docs.select("text", whole_row(docs).alias("doc")),
+                         table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+    return flagged.where("NOT toxic").select("doc.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,17 +40,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    return drop_near_duplicates(docs)
+    """One document of each near-duplicate group, without the long passages that two still share.
 
-
-def drop_long_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines of 50 words or more that another holds, except the first.
-
-    This follows the removal of near copies: before it, a copy would lose the lines that show
-    what it is a copy of, and its changed lines would stay.
+    Lines of 50 words or more stay only where they first occur. This follows the removal of near
+    copies: before it, a copy would lose the lines that show what it is a copy of, and its changed
+    lines would stay.
     """
-    kept = drop_common_lines(docs, min_docs=2, keep_first=True, min_words=50)
+    path = job_dir(spark, "single-documents")
+    drop_near_duplicates(docs).write.parquet(path)
+    kept = drop_common_lines(spark.read.parquet(path), min_docs=2, keep_first=True, min_words=50)
     return kept.withColumn("n_chars", text_length()).select(docs.columns)
 
 
@@ -67,7 +66,6 @@ STAGES = [
     ("toxicity", drop_toxic),
     ("line dedup", drop_shared_lines),
     ("near dedup", drop_copies),
-    ("long lines", drop_long_lines),
     ("secrets", hide_secrets),
     ("packing", pack),
 ]
