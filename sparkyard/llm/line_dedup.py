@@ -38,7 +38,7 @@ def _with_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     That is its id and a hash of its text, so full repeats are one.
     """
     text = F.col(text_col).cast("string")
-    return docs.select(F.col(id_col).cast("long").alias("_id"),
+    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("_id"),
                        F.xxhash64(F.coalesce(text, F.lit(""))).alias("_hash"),
                        text.alias("text"), whole_row(docs).alias("doc"))
 
@@ -119,16 +119,20 @@ def keep_bitmap(dropped: pd.Series, n_lines: pd.Series) -> pd.Series:
 
 def common_line_bitmaps(docs: DataFrame, min_docs: int, keep_first: bool = False,
                         id_col: str = "doc_id", text_col: str = "text",
-                        min_words: int = 0) -> DataFrame:
+                        min_words: int = 0, among: DataFrame | None = None) -> DataFrame:
     """Keep-bitmaps of the documents that hold lines found in at least ``min_docs`` documents.
 
     A document is identified by its id and the hash of its text, so an exact repeat of a row
     counts once and gets the same bitmap. With ``keep_first`` a common line stays where it
     occurs first, by document id and position. Documents without common lines have no row.
+    ``among`` may list the only documents that count, by ``_id`` and ``_hash``.
     """
     spark = docs.sparkSession
     path = job_dir(spark, "line-hashes")
-    line_hashes(_with_key(docs, id_col, text_col), min_words).write.parquet(path)
+    hashes = line_hashes(_with_key(docs, id_col, text_col), min_words)
+    if among is not None:
+        hashes = hashes.join(among, ["_id", "_hash"], "left_semi").select(hashes.columns)
+    hashes.select("key", "key2", "_id", "_hash", "line", "n_lines").write.parquet(path)
     order = ["key", "key2", "_id", "_hash"]
     kinds = "key long, key2 long, _id long, _hash long, line int, n_lines int"
     streamed_path = job_dir(spark, "line-keys")
@@ -157,7 +161,7 @@ def common_line_bitmaps(docs: DataFrame, min_docs: int, keep_first: bool = False
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+                  text_col: str = "text", among: DataFrame | None = None) -> DataFrame:
     """The documents with their dropped lines removed and ``n_dropped`` added.
 
     Other columns come back as they are, whatever their names; a column ``n_dropped`` of the
@@ -175,10 +179,14 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id",
 
         return pd.Series(map(cut, texts, keeps), dtype=object)
 
-    marked = bitmaps.select(F.coalesce("_id", F.lit(-1)).alias("_id"), "_hash",
-                            F.col("keep").alias("_keep"), F.col("n_dropped").alias("_dropped"))
-    keyed = _with_key(docs, id_col, text_col).withColumn("_id", F.coalesce("_id", F.lit(-1)))
-    kept = keyed.join(marked, ["_id", "_hash"], "left")
+    identity = ["_id", "_hash"]
+    marked = bitmaps.select(*identity, F.col("keep").alias("_keep"),
+                            F.col("n_dropped").alias("_dropped"))
+    keyed = _with_key(docs, id_col, text_col)
+    if among is None:
+        kept = keyed.join(marked, identity, "left")
+    else:  # texts move once, to meet both small tables
+        kept = keyed.join(among.join(marked, identity, "left"), identity).dropDuplicates(identity)
     added = [] if "n_dropped" in docs.columns else [
         F.coalesce("_dropped", F.lit(0)).alias("n_dropped")]
     return kept.select(*row_columns(docs, "doc", **{text_col: kept_lines("text", "_keep")}), *added)
