@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkyard.llm.common import table, whole_row
-from sparkyard.llm.line_dedup import drop_common_lines
-from sparkyard.llm.near_dedup import drop_near_duplicates
+from sparkyard.llm.line_dedup import apply_bitmaps, common_line_bitmaps, drop_common_lines
+from sparkyard.llm.near_dedup import kept_documents
 from sparkyard.llm.packing import pack_for_training
 from sparkyard.llm.secret_scan import mask_secrets
 from sparkyard.llm.toxicity import flag_toxic
@@ -46,9 +46,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     copies: before it, a copy would lose the lines that show what it is a copy of, and its changed
     lines would stay.
     """
-    path = job_dir(spark, "single-documents")
-    drop_near_duplicates(docs).write.parquet(path)
-    kept = drop_common_lines(spark.read.parquet(path), min_docs=2, keep_first=True, min_words=50)
+    single = kept_documents(docs)
+    bitmaps = common_line_bitmaps(docs, min_docs=2, keep_first=True, min_words=50, among=single)
+    kept = apply_bitmaps(docs, bitmaps, among=single)
     return kept.withColumn("n_chars", text_length()).select(docs.columns)
 
 
