@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkyard.functions import scalars as S
-from sparkyard.operators import loads, quality
+from sparkyard.operators import quality
+from sparkyard.operators.file_table import FileTable
 from sparkyard.operators.ordered import exact_quantiles
 from sparkyard.operators.relational import bounded_broadcast, dedupe, top_k
 from sparkyard.session import job_dir
@@ -230,10 +231,9 @@ def staged_trip_delete_insert(spark: SparkSession, root: str) -> DataFrame:
     target = yellow.filter(F.col("tpep_pickup_datetime") < ntz("2024-02-15 00:00:00"))
     batch = yellow.filter((F.col("PULocationID") == 132) & (F.col("tpep_pickup_datetime") >= ntz("2024-02-01 00:00:00")))
     key = [F.col("PULocationID"), F.to_date("tpep_pickup_datetime")]
-    table = f"{job_dir(spark, 'staged_trips')}/trips"
-    loads.commit(target, table)
-    replaced = loads.delete_insert(loads.read_latest(spark, table), batch, key)
-    return loads.commit(replaced, table)
+    table = FileTable(spark, f"{job_dir(spark, 'staged_trips')}/trips", "tpep_pickup_datetime", key)
+    table.append(target)
+    return table.delete_insert(batch)
 
 
 def write_by_dropoff_date(yellow: DataFrame, path: str, partitions: int | None = None) -> None:
@@ -370,15 +370,14 @@ def interval_trip_report(spark: SparkSession, root: str, start: str = "2024-02-0
     base = base or job_dir(spark, "interval_trips")
     ingested = append_trips(read_services(spark, root, start, end), f"{base}/ingestion_trips")
     staged_new = stage_window(ingested, read_table(spark, root, "payment_types"), start, end)
-    staging = loads.commit(loads.replace_interval(loads.read_latest(spark, f"{base}/staging_trips"), staged_new,
-                                                  "pickup_datetime", start, end), f"{base}/staging_trips")
+    staging = FileTable(spark, f"{base}/staging_trips", "pickup_datetime").replace_interval(
+        staged_new, ntz(start), ntz(end))
     checks = quality.run_checks(staging, [quality.not_null("pickup_datetime")])
     checks = checks.unionByName(quality.check_scalar(staging, F.count(F.lit(1)) > 0, True, "row_count_positive"))
     quality.assert_passing(checks, "staging_trips")
     window_report = daily_report(staging.filter((F.col("pickup_datetime") >= ntz(start)) & (F.col("pickup_datetime") < ntz(end))))
     d0, d1 = F.lit(start[:10]).cast("date"), F.lit(end[:10]).cast("date")
-    prior = loads.read_latest(spark, f"{base}/trips_report")
-    report = loads.commit(loads.replace_interval(prior, window_report, "trip_date", d0, d1), f"{base}/trips_report")
+    report = FileTable(spark, f"{base}/trips_report", "trip_date").replace_interval(window_report, d0, d1)
     quality.assert_passing(quality.run_checks(report, [quality.non_negative("trip_count")]), "trips_report")
     return report.filter((F.col("trip_date") >= d0) & (F.col("trip_date") < d1))
 

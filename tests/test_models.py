@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkyard.operators import logistic as LR, models as ML
+from sparkyard.operators.file_table import FileTable
 from sparkyard.plans import bank, duration, stocks, warehouse
 from sparkyard.sources.tables import read_table
 
@@ -110,9 +111,12 @@ def test_fact_passes_its_tests_and_merge_is_idempotent(spark, sf001):
     assert tests["unique:trip_id"] == "pass" and tests["contract:None"] == "pass"
     table = f"{spark.sparkContext.getCheckpointDir()}/merge-test/fct"
     full = warehouse.fact_from_tables(spark, sf001)
-    from sparkyard.operators import loads
-    loads.commit(full.filter(F.col("pickup_datetime") < F.lit("2024-03-01").cast("timestamp_ntz")), table)
-    first = warehouse.merge_new_trips(spark, full, table)
-    second = warehouse.merge_new_trips(spark, full, table)
+    table = FileTable(spark, table, "pickup_datetime", ["trip_id"])
+    early = full.filter(F.col("pickup_datetime") < F.lit("2024-03-01").cast("timestamp_ntz"))
+    table.append(early)
+    before = {r["file"] for r in table.files().collect()}
+    first = warehouse.merge_new_trips(full, table)
+    second = warehouse.merge_new_trips(full, table)
+    assert before <= {r["file"] for r in table.files().collect()}
     assert first.count() == second.count()
     assert first.exceptAll(second).count() == 0
