@@ -84,6 +84,14 @@ class FileTable:
         new = keyed.join(known.distinct(), [*self.key], "left_anti").select(batch.columns)
         return self._swap(None, [self._write(new)], batch.schema)
 
+    def matching(self, batch: DataFrame) -> DataFrame | None:
+        """The table's rows that have a key of the batch, or None before the first load."""
+        if self._listed() is None:
+            return None
+        keys = batch.select(*self._keys()).distinct()
+        rows = self._rows(self._holding(keys))
+        return rows.withColumns(self.key).join(keys, [*self.key], "left_semi").select(rows.columns)
+
     def _keys(self) -> list[Column]:
         return [column.alias(name) for name, column in self.key.items()]
 

@@ -181,9 +181,13 @@ def cosine_q75(spark: SparkSession, root: str) -> DataFrame:
 
 def rouge_scores(spark: SparkSession, root: str) -> DataFrame:
     """ROUGE-1, ROUGE-2 (distinct n-grams) and ROUGE-L of each generated answer."""
-    a = _queries(spark, root).filter(F.col("answer_llm").isNotNull()).select(
-        "question_id", tokens("answer_llm").alias("c"), tokens("answer_orig").alias("r"))
-    out = a
+    return answer_rouge(_queries(spark, root), "question_id")
+
+
+def answer_rouge(answers: DataFrame, key: str) -> DataFrame:
+    """ROUGE scores of every answered row, with its ``key``."""
+    out = answers.filter(F.col("answer_llm").isNotNull()).select(
+        key, tokens("answer_llm").alias("c"), tokens("answer_orig").alias("r"))
     for n in (1, 2):
         cn, rn = F.array_distinct(ngrams("c", n)), F.array_distinct(ngrams("r", n))
         shared = F.size(F.array_intersect(cn, rn)).cast("double")
@@ -192,10 +196,31 @@ def rouge_scores(spark: SparkSession, root: str) -> DataFrame:
     lcs = R.lcs_length_udf()(F.col("c"), F.col("r")).cast("double")
     _, _, fl = R.prf(lcs, F.size("c").cast("double"), F.size("r").cast("double"))
     out = out.withColumn("rl_f", fl)
-    return out.select("question_id", "r1_p", "r1_r", "r1_f", "r2_f", "rl_f",
+    return out.select(key, "r1_p", "r1_r", "r1_f", "r2_f", "rl_f",
                       ((F.col("r1_f") + F.col("r2_f") + F.col("rl_f")) / 3).alias("avg_f"))
 
 
+def rag_evaluation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per course: how often search finds a question's source, and how close generated answers come to it.
+
+    Courses that differ only in case are one. Rates are over all of a course's questions; the similarity
+    figures leave out questions without an answer or vector.
+    """
+    answers = _queries(spark, root).withColumn("course", F.lower("course"))
+    asked = answers.select("course", "question_id", F.col("document").alias("doc_id"), "answer_llm")
+    for name, results in (("text", text_search_results(spark, root)), ("vector", faq_vector_search(spark, root))):
+        hits = results.select("question_id", "doc_id").distinct().withColumn(f"{name}_hit", F.lit(1))
+        asked = asked.join(hits, ["question_id", "doc_id"], "left")
+    rate = lambda hit: (F.count(hit) / F.count("*")).alias(f"{hit}_rate")
+    report = asked.groupBy("course").agg(
+        F.count("*").alias("questions"), rate("text_hit"), rate("vector_hit"), F.count("answer_llm").alias("answered"))
+    cosines = answers.select("course", V.cosine("llm_vector", "orig_vector").alias("cosine"))
+    middle = exact_quantiles(cosines, ["course"], "cosine", [0.75], ["cosine_p75"]).select("course", "cosine_p75")
+    rouge = answer_rouge(answers, "course").groupBy("course").agg(F.avg("r2_f").alias("rouge_2_f"))
+    return report.join(middle, "course", "left").join(rouge, "course", "left").select(
+        "course", "questions", "text_hit_rate", "vector_hit_rate", "answered", "cosine_p75", "rouge_2_f")
+
+
 def faq_embedding(spark: SparkSession, root: str, make_predict_fn=None) -> DataFrame:
     """Embed each entry's question and answer text in batch and write one vector per entry."""
     corpus = faq_corpus(spark, root)

@@ -43,10 +43,14 @@ def friday_offering_value(spark: SparkSession, root: str) -> DataFrame:
     return offering_value(ipo_listing_parse(spark, root), 2023, 4)
 
 
-def calendar_tables(pages: DataFrame, html_col: str = "html", page_key: str = "page_id") -> DataFrame:
-    """Rows of the first table of every landed calendar page, as header -> text records."""
-    rows = extract_first_table(pages, html_col, [page_key])
-    return rows_as_records(rows, [page_key])
+LISTING_TEXTS = ["symbol", "filing_date", "company_name", "exchange", "price_range", "shares_offered", "ipo_date",
+                 "ipo_price", "current_price", "return_pct"]
+
+
+def calendar_rows(pages: DataFrame, html_col: str = "html", day_col: str = "scrape_date") -> DataFrame:
+    """Offering rows of the first table of every landed calendar page, as text; empty cells are NULL."""
+    records = rows_as_records(extract_first_table(pages, html_col, [day_col]), [day_col])
+    return records.select(day_col, *(F.nullif(F.col("record")[name], F.lit("")).alias(name) for name in LISTING_TEXTS))
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) -----------

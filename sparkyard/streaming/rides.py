@@ -17,12 +17,13 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkyard.functions import scalars as S
 from sparkyard.operators import loads
+from sparkyard.operators.file_table import FileTable
 from sparkyard.operators.relational import dedupe
 from sparkyard.session import job_dir
 from sparkyard.sources.tables import RIDE_MESSAGES, read_table
@@ -90,7 +91,7 @@ def read_ride_log(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, with_payload: bool = False) -> DataFrame:
     """Decode payloads with the declared schema; adds ``valid`` and ``reason``.
 
     A message is valid when its payload is a complete JSON object and its pickup time
@@ -107,7 +108,7 @@ def decode(messages: DataFrame) -> DataFrame:
         F.when(~malformed, S.parse_utc_timestamp(F.col("j.lpep_dropoff_datetime"), TIME_FORMATS)).alias("dropoff_time"),
         F.col("j.PULocationID").alias("PULocationID"), F.col("j.DOLocationID").alias("DOLocationID"),
         *[S.nan_to_null(F.col(f"j.{c}")).alias(c) for c in NUMBERS],
-        malformed.alias("_malformed"))
+        malformed.alias("_malformed"), *(["payload"] if with_payload else []))
     reason = F.when(F.col("_malformed"), F.lit("malformed json")).when(F.col("event_time").isNull(), F.lit("bad pickup time"))
     return out.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("_malformed")
 
@@ -182,6 +183,47 @@ def ride_stream_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(result)
 
 
+# --- landing ----------------------------------------------------------------------------
+
+LANDED_COLUMNS = ["msg_offset", "pickup_date", "event_time", "dropoff_time", "pickup_zone", "dropoff_zone", *NUMBERS]
+
+
+def land_rides(log: DataFrame, zones: DataFrame, base: str) -> DataFrame:
+    """Land a stream of ride messages in a trip table under ``base``, each ride once.
+
+    Messages with the same payload are one ride, and the one with the lowest offset stays. The
+    table's key index finds earlier copies, however long ago they landed, so no stream state grows
+    with the log; a repeated micro-batch or a new run over the same log changes nothing. Files
+    follow the pickup date.
+    """
+    table = FileTable(log.sparkSession, f"{base}/trips", "pickup_date", ["ride_key"])
+    named = dedupe(zones.select("LocationID", "Zone"), ["LocationID"], [F.col("Zone")])
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rides = dedupe(batch.filter("valid"), ["payload"], [F.col("msg_offset")])
+        for role, zone_id in (("pickup_zone", "PULocationID"), ("dropoff_zone", "DOLocationID")):
+            names = named.select(F.col("LocationID").cast("int").alias(zone_id), F.col("Zone").alias(role))
+            rides = rides.join(names, zone_id, "left")
+        rides = rides.select(F.sha2("payload", 256).alias("ride_key"), F.to_date("event_time").alias("pickup_date"),
+                             *(c for c in LANDED_COLUMNS if c != "pickup_date"))
+        landed = table.matching(rides)
+        if landed is not None:
+            earlier = landed.select("ride_key", F.col("msg_offset").alias("landed_offset"))
+            rides = rides.join(earlier, "ride_key", "left").filter(
+                "landed_offset IS NULL OR msg_offset < landed_offset").drop("landed_offset")
+        table.upsert(rides)
+
+    _run(decode(log, with_payload=True).writeStream.foreachBatch(land)
+         .option("checkpointLocation", f"{base}/_checkpoints/landing"))
+    return table.read().select(*LANDED_COLUMNS)
+
+
+def ride_stream_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Trips landed from the ride stream, each once, with zone names and by pickup date."""
+    log = read_ride_log(spark, ride_log_path(root))
+    return land_rides(log, read_table(spark, root, "taxi_zones"), job_dir(spark, "ride_landing"))
+
+
 # --- windows --------------------------------------------------------------------------
 
 def valid_events(log: DataFrame, control_stream: DataFrame) -> DataFrame:
@@ -285,6 +327,35 @@ def zone_sessions(events: DataFrame, gap: str = "5 minutes") -> DataFrame:
         F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "PULocationID", "num_trips")
 
 
+def late_messages(events: DataFrame, size: str = "5 minutes", block: int = 1 << 20) -> DataFrame:
+    """Per window: messages dropped behind the watermark, and how late they were in seconds.
+
+    A message's watermark is the latest event time before it in the log, less the allowed delay.
+    That running maximum is taken per block of offsets and carried over from the blocks before, so
+    no task holds more than one block.
+    """
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = events.withColumn("block", F.floor(F.col("msg_offset") / block))
+    carried = blocks.groupBy("block").agg(F.max("event_time").alias("latest")).select(
+        "block", F.max("latest").over(before(Window.orderBy("block"))).alias("carried"))
+    local = F.max("event_time").over(before(Window.partitionBy("block").orderBy("msg_offset")))
+    seen = blocks.withColumn("latest", local).join(carried, "block").select(
+        "event_time", F.window("event_time", size).alias("w"),
+        (F.greatest("latest", "carried") - F.expr(f"INTERVAL {WATERMARK}")).alias("watermark"))
+    late = (F.unix_micros("watermark") - F.unix_micros("event_time")) / 1e6
+    return seen.filter(F.col("w.end") <= F.col("watermark")).groupBy("w").agg(
+        F.count("*").alias("dropped_messages"), F.min(late).alias("min_late_seconds"),
+        F.avg(late).alias("avg_late_seconds"), F.max(late).alias("max_late_seconds")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "dropped_messages",
+        "min_late_seconds", "avg_late_seconds", "max_late_seconds")
+
+
+def stream_late_message_report(spark: SparkSession, root: str) -> DataFrame:
+    """Messages of the ride stream that came too late for their five-minute window."""
+    decoded, _ = run_decode(spark, read_ride_log(spark, ride_log_path(root)), job_dir(spark, "late_messages"))
+    return late_messages(_read_batches(spark, decoded, "msg_offset bigint, event_time timestamp"))
+
+
 def zone_tumbling_counts(spark: SparkSession, root: str) -> DataFrame:
     """Trips per pickup zone and five-minute window, upserted into a keyed result table."""
     return run_windowed(spark, root, "zone_tumbling", tumbling_zone_counts, ["window_start", "PULocationID"], "update")

@@ -133,3 +133,20 @@ def test_token_usage_with_a_callers_tokenizer(spark, sf001):
         assert r["prompt_tokens"] == r["prompt_chars"]
         assert r["completion_tokens"] == r["completion_chars"]
         assert default[course]["prompt_tokens"] <= r["prompt_tokens"]
+
+
+def test_evaluation_report_adds_up(spark, sf001):
+    report = faq.rag_evaluation_report(spark, sf001).collect()
+    answers = read_table(spark, sf001, "faq_answers")
+    assert sum(r["questions"] for r in report) == answers.count()
+    assert sum(r["answered"] for r in report) == answers.filter("answer_llm IS NOT NULL").count()
+    for rate, total in (("text_hit_rate", faq.text_search_hit_rate), ("vector_hit_rate", faq.vector_hit_rate)):
+        hits = sum(r[rate] * r["questions"] for r in report)
+        assert abs(hits - total(spark, sf001).first()["hits"]) < 1e-6
+    cosines = answers.select(F.lower("course").alias("course"), "question_id").join(
+        faq.answer_cosine_similarity(spark, sf001), "question_id").toPandas().groupby("course")["cosine"].quantile(0.75)
+    rouge = answers.select(F.lower("course").alias("course"), "question_id").join(
+        faq.rouge_scores(spark, sf001), "question_id").toPandas().groupby("course")["r2_f"].mean()
+    for r in report:
+        assert abs(r["cosine_p75"] - cosines[r["course"]]) < 1e-9
+        assert abs(r["rouge_2_f"] - rouge[r["course"]]) < 1e-9

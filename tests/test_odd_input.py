@@ -9,7 +9,7 @@ from sparkyard.operators.retrieval import strip
 from sparkyard.operators.timeseries import cci, period_growth
 from sparkyard.plans.faq import token_count
 from sparkyard.plans.trips import normalize_columns
-from sparkyard.sources.html import rows_as_records
+from sparkyard.sources.html import extract_first_table, rows_as_records
 
 
 def test_flat_prices_have_no_cci(spark):
@@ -40,7 +40,14 @@ def test_columns_that_differ_by_case_are_merged(spark):
     assert [r[0] for r in normalize_columns(rows, {}).collect()] == [2.0, 1.0]
 
 
-def test_rows_wider_than_the_header(spark):
-    rows = spark.createDataFrame([("p", 0, True, ["a"]), ("p", 1, False, ["1", "2"])],
-                                 "page string, row_index int, is_header boolean, cells array<string>")
-    assert rows_as_records(rows, ["page"]).first()["record"] == {"a": "1", "column_2": "2"}
+def test_first_table_with_spans_and_repeated_names(spark):
+    """A made-up page: cells over several rows and columns, equal names, a wide row and a nested table."""
+    page = """<p>x</p><TABLE><tr><th>id<th colspan=2> price </th><th rowspan="2">end</th></tr>
+        <tr><td rowspan=2>1 &amp; 2</td><td>a</td><td>b  c</td></tr>
+        <tr><td colspan="2">wide<table><tr><td>!</td></tr></table></td><td>z</td><td>more</td></tr></table>
+        <table><tr><td>second</td></tr></table>"""
+    pages = spark.createDataFrame([(1, page), (2, "no table"), (3, None)], "page int, html string")
+    rows = rows_as_records(extract_first_table(pages, "html", ["page"]), ["page"]).orderBy("row_index").collect()
+    assert [r["record"] for r in rows] == [
+        {"id": "1 & 2", "price": "a", "price_2": "b  c", "end": "end"},
+        {"id": "1 & 2", "price": "wide!", "price_2": "wide!", "end": "z", "column_5": "more"}]

@@ -97,3 +97,39 @@ def test_folder_log_is_read_whole(spark, sf001, workdir):
     _write_log(spark, sf001, f"{workdir}/ride_messages.parquet", [0, 1, 2])
     totals = rides.ride_stream_counts(spark, workdir).first()
     assert totals["messages"] == read_table(spark, sf001, "ride_messages").count()
+
+
+def test_rides_land_once(spark, sf001, workdir):
+    """Copies in later files, a restart and a second reading of the log add no rows."""
+    log_dir, zones = f"{workdir}/log", read_table(spark, sf001, "taxi_zones")
+    _write_log(spark, sf001, log_dir, [0, 1, 2])
+    stream = lambda: rides.read_ride_log(spark, log_dir, max_files_per_trigger=1)
+    messages = read_table(spark, sf001, "ride_messages")
+    first = rides.decode(messages, with_payload=True).filter("valid").groupBy("payload").agg(
+        F.min("msg_offset").alias("msg_offset"))
+    expected = sorted(r["msg_offset"] for r in first.collect())
+    got = rides.land_rides(stream(), zones, f"{workdir}/landed")
+    assert sorted(r["msg_offset"] for r in got.collect()) == expected
+    messages.limit(100).coalesce(1).write.mode("append").parquet(log_dir)
+    again = rides.land_rides(stream(), zones, f"{workdir}/landed")
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, got.collect()), key=str)
+    names = {r["LocationID"]: r["Zone"] for r in zones.collect()}
+    pickups = {r["msg_offset"]: r["PULocationID"] for r in rides.decode(messages).collect()}
+    assert all(r["pickup_zone"] == names.get(pickups[r["msg_offset"]]) for r in got.collect())
+
+
+def test_late_messages_match_a_plain_loop(spark, sf001):
+    events = rides.decode(read_table(spark, sf001, "ride_messages")).filter("valid")
+    expected, latest = {}, None
+    for r in sorted(events.select("msg_offset", F.unix_micros("event_time").alias("t")).collect()):
+        mark = None if latest is None else latest - 5_000_000
+        start = r["t"] // 300_000_000 * 300_000_000
+        if mark is not None and start + 300_000_000 <= mark:
+            expected.setdefault(start, []).append((mark - r["t"]) / 1e6)
+        latest = r["t"] if latest is None else max(latest, r["t"])
+    for report in (rides.stream_late_message_report(spark, sf001), rides.late_messages(events, block=50)):
+        got = {r["start"]: (r["dropped_messages"], r["min_late_seconds"], round(r["avg_late_seconds"], 6),
+                            r["max_late_seconds"])
+               for r in report.withColumn("start", F.unix_micros("window_start")).collect()}
+        assert got == {s: (len(v), min(v), round(sum(v) / len(v), 6), max(v)) for s, v in expected.items()}
+    assert expected
