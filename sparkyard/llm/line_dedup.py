@@ -182,14 +182,15 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id",
     identity = ["_id", "_hash"]
     marked = bitmaps.select(*identity, F.col("keep").alias("_keep"),
                             F.col("n_dropped").alias("_dropped"))
-    keyed = _with_key(docs, id_col, text_col)
+    keyed = _with_key(docs, id_col, text_col).drop("text")  # ``doc`` has it
     if among is None:
         kept = keyed.join(marked, identity, "left")
     else:  # texts move once, to meet both small tables
         kept = keyed.join(among.join(marked, identity, "left"), identity).dropDuplicates(identity)
+    text = F.col(f"doc.`{text_col}`").cast("string")
     added = [] if "n_dropped" in docs.columns else [
         F.coalesce("_dropped", F.lit(0)).alias("n_dropped")]
-    return kept.select(*row_columns(docs, "doc", **{text_col: kept_lines("text", "_keep")}), *added)
+    return kept.select(*row_columns(docs, "doc", **{text_col: kept_lines(text, "_keep")}), *added)
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False,
