@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -43,8 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Uses ``spark.checkpoint.dir`` (or the checkpoint folder already set on the context).
-    Only when neither is set, as in a local test session, a fresh folder is made and
-    registered as the checkpoint folder.
+    When neither is set, a local session gets a fresh folder, registered as the checkpoint
+    folder; on a cluster that is an error, as its machines could not see it.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -52,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             base = current
     if not base:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         base = tempfile.mkdtemp(prefix="sparkyard-")
         spark.sparkContext.setCheckpointDir(base)
     elif not spark.sparkContext.getCheckpointDir():

@@ -301,9 +301,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+#: Merges sessions before they are shuffled, so a busy zone's messages don't all reach one task.
+MERGE_SESSIONS = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
 def run_windowed(spark: SparkSession, root: str, name: str, build, key: list[str], mode: str) -> DataFrame:
     log = read_ride_log(spark, ride_log_path(root))
-    return windowed_job(spark, log, job_dir(spark, name), build, key, mode)
+    before = spark.conf.get(MERGE_SESSIONS)
+    spark.conf.set(MERGE_SESSIONS, "true")
+    try:
+        return windowed_job(spark, log, job_dir(spark, name), build, key, mode)
+    finally:
+        spark.conf.set(MERGE_SESSIONS, before)
 
 
 def tumbling_zone_counts(events: DataFrame, size: str = "5 minutes") -> DataFrame:
