@@ -7,6 +7,11 @@ window group is bounded by the calendar, not by the data volume.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import accumulate
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,3 +85,76 @@ def first_worsening(df: DataFrame, key: str, order: str, metric: str) -> DataFra
     rises = df.withColumn("_next", F.lead(metric).over(w)).withColumn("_rise", F.col("_next") > F.col(metric))
     first = rises.groupBy(key).agg(F.min(F.when(F.col("_rise"), F.col(order))).alias("_first"), F.max(order).alias("_last"))
     return first.select(key, F.coalesce(F.col("_first"), F.col("_last")).alias(order))
+
+
+# --- indicators ---------------------------------------------------------------------
+
+TRADING_DAYS = 252
+INDICATORS = ("sma10 double, sma20 double, growing_moving_average int, high_minus_low_relative double, volatility double, "
+              "rsi double, macd double, macdsignal double, macdhist double")
+
+
+def _moving(values: np.ndarray, n: int, statistic) -> np.ndarray:
+    """``statistic`` of every run of n values, NaN until there are n."""
+    out = np.full(len(values), np.nan)
+    if len(values) >= n:
+        out[n - 1:] = statistic(np.lib.stride_tricks.sliding_window_view(values, n), axis=1)
+    return out
+
+
+def _smoothed(values: np.ndarray, n: int, step: float) -> np.ndarray:
+    """The mean of the first n values, then moved by ``step`` of the way to each further value.
+
+    Leading NaN values stay NaN and do not count.
+    """
+    out = np.full(len(values), np.nan)
+    start = int(np.isnan(values).sum())
+    if len(values) - start >= n:
+        later = values[start + n:].tolist()
+        out[start + n - 1:] = list(accumulate(later, lambda mean, v: mean + step * (v - mean),
+                                              initial=float(values[start:start + n].mean())))
+    return out
+
+
+def _exponential(values: np.ndarray, n: int) -> np.ndarray:
+    return _smoothed(values, n, 2 / (n + 1))
+
+
+def _indicators(close: np.ndarray, high: np.ndarray, low: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
+    sums = _moving(close, 10, np.sum)
+    earlier = np.append(np.full(10, np.nan), sums[:-10])[:len(close)]
+    sma20 = _moving(close, 20, np.mean)
+    yield "sma10", sums / 10
+    yield "sma20", sma20
+    # The last ten beat the last twenty when they beat the ten before; equal prices then compare as equal.
+    yield "growing_moving_average", np.where(np.isnan(sma20), np.nan, sums > earlier)
+    yield "high_minus_low_relative", (high - low) / np.where(close == 0, np.nan, close)
+    yield "volatility", _moving(close, 30, lambda runs, axis: runs.std(axis=axis, ddof=1)) * TRADING_DAYS ** 0.5
+    change = np.diff(close, prepend=np.nan)
+    gain, loss = (_smoothed(np.where(np.isnan(change), np.nan, np.maximum(c, 0)), 14, 1 / 14) for c in (change, -change))
+    moved = gain + loss
+    yield "rsi", np.where(moved == 0, 0.0, 100 * gain / np.where(moved == 0, 1, moved))
+    macd = _exponential(close, 12) - _exponential(close, 26)
+    signal = _exponential(macd, 9)
+    yield "macd", macd
+    yield "macdsignal", signal
+    yield "macdhist", macd - signal
+
+
+def indicators(bars: DataFrame, key: str, order: str) -> DataFrame:
+    """Trend, volatility and momentum of ``close`` per series, one row per bar.
+
+    NULL until a series has enough bars: moving means of 10 and 20 bars and whether the shorter one
+    is higher, the day's range over the close, yearly volatility of 30 bars, the relative strength
+    index of 14 changes, and the 12/26 convergence-divergence line with its 9-bar signal. Smoothed
+    values depend on all earlier ones, so each series is computed in order, in one task.
+    """
+    def run(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values([order, "close", "high", "low"], ignore_index=True)
+        columns = (series[c].to_numpy(np.float64) for c in ("close", "high", "low"))
+        made = pd.DataFrame(dict(_indicators(*columns))).astype({"growing_moving_average": "Int32"})
+        return pd.concat([series[[key, order]], made.astype(object).where(made.notna(), None)], axis=1)
+
+    types = dict(bars.dtypes)
+    return bars.select(key, order, "close", "high", "low").groupBy(key).applyInPandas(
+        run, f"{key} {types[key]}, {order} {types[order]}, {INDICATORS}")

@@ -3,7 +3,7 @@ incremental merge, and a refresh that embeds only changed blocks and retrieves c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkyard.operators import embedding as E
@@ -104,6 +104,23 @@ def block_cursor_value(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(run, cursor) for run, _, _, cursor in runs], "run int, cursor timestamp")
 
 
+def block_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each paragraph with the time it was current.
+
+    A new edit time makes a new version. Pages fetched again with the same edit add nothing but
+    can correct a version's text: the latest fetch counts.
+    """
+    kept = routed(spark, root).filter(F.col("action") == "keep")
+    records = A.extract_blocks(kept, with_text=False).filter(
+        F.col("block_id").isNotNull() & F.col("last_edited_time").isNotNull())
+    versions = records.groupBy("block_id", F.col("last_edited_time").alias("valid_from")).agg(
+        F.max_by(F.struct("parent_id", "content"), F.struct("fetched_at", "response_id", "position")).alias("newest"),
+        F.min("fetched_at").alias("first_fetched_at"))
+    by_time = Window.partitionBy("block_id").orderBy("valid_from")
+    return versions.select("block_id", F.row_number().over(by_time).alias("version"), "newest.parent_id", "newest.content",
+                           "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"), "first_fetched_at")
+
+
 def knowledge_refresh(spark: SparkSession, root: str, k: int = 2, make_predict_fn=None) -> DataFrame:
     """Merge changed blocks, embed only the blocks the last run changed, and retrieve the
     top blocks for every graded question from the refreshed vectors; context is their
@@ -190,3 +207,22 @@ t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY block_id ORDER BY
 BLOCK_CURSOR_MERGE_SQL = _CURSOR_RUNS + "SELECT block_id, parent_id, last_edited_time, content FROM t"
 
 BLOCK_CURSOR_VALUE_SQL = _CURSOR_RUNS + "SELECT 1 AS run, c AS cursor FROM c1 UNION ALL SELECT 2, c FROM c2"
+
+BLOCK_VERSION_HISTORY_SQL = """
+WITH kept AS (SELECT * FROM block_pages WHERE status_code BETWEEN 200 AND 299 AND json_valid(body)),
+r AS (SELECT *, unnest(range(CAST(json_array_length(body, '$.results') AS BIGINT))) AS position FROM kept),
+b AS (SELECT response_id, position, fetched_at, json_extract(body, '$.results[' || position || ']') AS blk FROM r),
+recs AS (
+  SELECT response_id, position, fetched_at, json_extract_string(blk, '$.id') AS block_id,
+         json_extract_string(blk, '$.parent.page_id') AS parent_id,
+         coalesce(json_extract_string(blk, '$.paragraph.rich_text[0].plain_text'), '') AS content,
+         try_strptime(json_extract_string(blk, '$.last_edited_time'), '%Y-%m-%dT%H:%M:%S.%gZ') AS edited
+  FROM b WHERE json_extract_string(blk, '$.type') = 'paragraph'),
+v AS (
+  SELECT *, min(fetched_at) OVER (PARTITION BY block_id, edited) AS first_fetched_at,
+         row_number() OVER (PARTITION BY block_id, edited ORDER BY fetched_at DESC, response_id DESC, position DESC) AS place
+  FROM recs WHERE block_id IS NOT NULL AND edited IS NOT NULL)
+SELECT block_id, CAST(row_number() OVER w AS INT) AS version, parent_id, content, edited AS valid_from,
+       lead(edited) OVER w AS valid_to, first_fetched_at
+FROM v WHERE place = 1 WINDOW w AS (PARTITION BY block_id ORDER BY edited)
+"""

@@ -108,6 +108,23 @@ def faq_approx_vector_search(spark: SparkSession, root: str) -> DataFrame:
         F.col("query_id").alias("question_id"), "rank", "doc_id", "score")
 
 
+# Weight of a hit is 1 / (this + rank); a larger value makes the order within a search matter less.
+RANK_OFFSET = 60
+
+
+def faq_hybrid_search(spark: SparkSession, root: str) -> DataFrame:
+    """Top five entries per graded question from text and vector search, by summed reciprocal ranks."""
+    none = F.lit(None).cast("int")
+    text = text_search_results(spark, root).select("question_id", "doc_id", F.col("rank").alias("text_rank"), none.alias("vector_rank"))
+    vector = faq_vector_search(spark, root).select("question_id", "doc_id", none.alias("text_rank"), F.col("rank").alias("vector_rank"))
+    both = text.unionByName(vector).groupBy("question_id", "doc_id").agg(
+        F.min("text_rank").alias("text_rank"), F.min("vector_rank").alias("vector_rank"))
+    weights = [F.coalesce(1 / (RANK_OFFSET + F.col(c)), F.lit(0.0)) for c in ("text_rank", "vector_rank")]
+    ranked = R.top_k_per_group(both.withColumn("score", weights[0] + weights[1]), ["question_id"],
+                               [F.col("score").desc(), F.col("doc_id").asc()], K)
+    return ranked.select("question_id", "rank", "doc_id", "score", "text_rank", "vector_rank")
+
+
 def vector_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of graded questions whose source entry is in their top five by vector search."""
     return R.hit_rate(_queries(spark, root), faq_vector_search(spark, root), "question_id", "document", "doc_id")
@@ -336,3 +353,14 @@ SELECT question_id, list_dot_product(CAST(llm_vector AS DOUBLE[]), CAST(orig_vec
                     * sqrt(list_dot_product(CAST(orig_vector AS DOUBLE[]), CAST(orig_vector AS DOUBLE[])))) END AS cosine
 FROM faq_answers WHERE llm_vector IS NOT NULL AND orig_vector IS NOT NULL
 """
+
+FAQ_HYBRID_SEARCH_SQL = _BM25 + ", text_hits AS (SELECT * FROM hits)" + _VEC.replace("WITH s AS", ", s AS", 1).replace(
+    "hits AS", "vector_hits AS") + """
+, scored AS (
+  SELECT question_id, doc_id, t.rank AS text_rank, v.rank AS vector_rank,
+         coalesce(1 / (60 + t.rank), 0) + coalesce(1 / (60 + v.rank), 0) AS score
+  FROM text_hits t FULL JOIN vector_hits v USING (question_id, doc_id))
+SELECT question_id, CAST(row_number() OVER (PARTITION BY question_id ORDER BY score DESC, doc_id) AS INT) AS rank,
+       doc_id, score, text_rank, vector_rank
+FROM scored QUALIFY rank <= 5
+"""

@@ -317,6 +317,12 @@ def uniquely_correct_count(spark: SparkSession, root: str, depth: int = 10) -> D
     return pred.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.count_if(only).alias("only_pred5_correct"))
 
 
+def stock_indicator_table(spark: SparkSession, root: str) -> DataFrame:
+    """Trend, volatility and momentum indicators per ticker and trading day."""
+    bars = read_table(spark, root, "price_bars").distinct().filter(~F.isnan("close"))
+    return TS.indicators(bars, "ticker", "trade_date")
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) -----------
 
 _BARS = """

@@ -92,14 +92,15 @@ def select_records(pages: DataFrame, body_col: str = "body", keep: Sequence[str]
     return decoded.select(*keep, F.posexplode("_page.results").alias("position", "block"))
 
 
-def extract_blocks(kept_pages: DataFrame) -> DataFrame:
-    """Paragraph records with text, from pages routed 'keep'."""
+def extract_blocks(kept_pages: DataFrame, with_text: bool = True) -> DataFrame:
+    """Paragraph records from pages routed 'keep'; those without text only if asked for."""
     rec = select_records(kept_pages, keep=["response_id", "fetched_at"])
-    out = rec.select("response_id", F.col("position").cast("int"), "fetched_at",
+    wanted = rec if with_text else rec.filter(F.col("block.type") == "paragraph")
+    out = wanted.select("response_id", F.col("position").cast("int"), "fetched_at",
                      F.col("block.id").alias("block_id"), F.col("block.parent.page_id").alias("parent_id"),
                      parse_iso_utc(F.col("block.last_edited_time")).alias("last_edited_time"),
                      block_text(F.col("block")).alias("content"))
-    return out.filter(F.col("content") != "")
+    return out.filter(F.col("content") != "") if with_text else out
 
 
 def attach_parent(child: DataFrame, parent: DataFrame, on: str, name: str, fields: Sequence[str]) -> DataFrame:

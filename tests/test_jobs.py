@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkyard.plans import blocks, faq, stocks, trips
+from sparkyard.plans import blocks, demand, faq, stocks, trips
 from sparkyard.sources import api_pages
 from sparkyard.sources.tables import read_table
 
@@ -150,3 +150,17 @@ def test_evaluation_report_adds_up(spark, sf001):
     for r in report:
         assert abs(r["cosine_p75"] - cosines[r["course"]]) < 1e-9
         assert abs(r["rouge_2_f"] - rouge[r["course"]]) < 1e-9
+
+
+def test_demand_forecast_beats_plain_means(spark, sf001):
+    """Per hour it beats the usual hourly total, per zone any one number for all zones."""
+    march = demand.trip_demand_forecast(spark, sf001).toPandas()
+    past = demand.hourly_pickups(spark, sf001, demand.LEARN_FROM, demand.FORECAST_FROM).agg(F.sum("trips")).first()[0]
+    assert (march.predicted_trips >= 0).all() and march.actual_trips.sum() > 1000
+
+    def error(truth, forecast):
+        return float(np.sqrt(((truth - forecast) ** 2).mean()))
+    hours = march.groupby("hour_start")[["actual_trips", "predicted_trips"]].sum()
+    assert error(hours.actual_trips, hours.predicted_trips) < error(hours.actual_trips, past / (60 * 24))
+    zones = march.groupby("location_id")[["actual_trips", "predicted_trips"]].sum()
+    assert error(zones.actual_trips, zones.predicted_trips) < zones.actual_trips.std(ddof=0)

@@ -13,6 +13,7 @@ from sparkyard.functions.text import ngrams, tokens
 from sparkyard.operators import features as FE
 from sparkyard.operators import loads, logistic as LR, metrics as M, models as ML, profile as P, quality as Q
 from sparkyard.operators import retrieval as R
+from sparkyard.operators import timeseries as TS
 from sparkyard.operators.ordered import exact_quantiles, global_positions, running_totals
 from sparkyard.operators.relational import dedupe, top_k
 
@@ -308,3 +309,41 @@ def test_dimension_tests_stop_a_bad_seed(spark):
         Q.assert_passing(Q.run_checks(dim, [Q.unique("location_id"), Q.not_null("location_id")]), "dim_zones")
     good = dim.filter("location_id IS NOT NULL").dropDuplicates(["location_id"])
     Q.assert_passing(Q.run_checks(good, [Q.unique("location_id"), Q.not_null("location_id")]), "dim_zones")
+
+
+def test_indicators_match_a_step_by_step_version(spark):
+    rng = np.random.default_rng(8)
+    prices = (100 + rng.normal(0, 1, 60).cumsum()).round(2).tolist()
+    start = dt.date(2024, 1, 1)
+    rows = [(name, start + dt.timedelta(i), c, c + 2.0, c - 1.0)
+            for name, series in (("A", prices), ("FLAT", [0.1] * 40), ("NEW", [5.0, 6.0])) for i, c in enumerate(series)]
+    bars = spark.createDataFrame(rows, "ticker string, day date, close double, high double, low double")
+    got = {(r["ticker"], (r["day"] - start).days): r for r in TS.indicators(bars, "ticker", "day").collect()}
+    assert len(got) == 102
+
+    def exponential(values, n):
+        mean = sum(values[:n]) / n
+        for v in values[n:]:
+            mean += 2 / (n + 1) * (v - mean)
+        return mean
+
+    gains = [max(b - a, 0) for a, b in zip(prices, prices[1:])]
+    losses = [max(a - b, 0) for a, b in zip(prices, prices[1:])]
+    up, down = sum(gains[:14]) / 14, sum(losses[:14]) / 14
+    for g, l in zip(gains[14:], losses[14:]):
+        up, down = (13 * up + g) / 14, (13 * down + l) / 14
+    lines = [exponential(prices[:i], 12) - exponential(prices[:i], 26) for i in range(26, 61)]
+    last = got["A", 59]
+    assert last["sma10"] == pytest.approx(sum(prices[-10:]) / 10)
+    assert last["growing_moving_average"] == int(sum(prices[-10:]) / 10 > sum(prices[-20:]) / 20)
+    assert last["high_minus_low_relative"] == pytest.approx(3 / prices[-1])
+    assert last["volatility"] == pytest.approx(np.std(prices[-30:], ddof=1) * 252 ** 0.5)
+    assert last["rsi"] == pytest.approx(100 * up / (up + down))
+    assert last["macd"] == pytest.approx(lines[-1])
+    assert last["macdsignal"] == pytest.approx(exponential(lines, 9))
+    assert last["macdhist"] == pytest.approx(lines[-1] - exponential(lines, 9))
+    first = {name: next(i for i in range(60) if got["A", i][name] is not None) for name in last.asDict()}
+    assert [first[c] for c in ("sma10", "sma20", "growing_moving_average", "volatility", "rsi", "macd", "macdsignal")] == [
+        9, 19, 19, 29, 14, 25, 33]
+    assert (got["FLAT", 39]["growing_moving_average"], got["FLAT", 39]["rsi"]) == (0, 0.0)
+    assert got["NEW", 1]["sma10"] is None and got["NEW", 1]["high_minus_low_relative"] == 0.5
