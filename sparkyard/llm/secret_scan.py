@@ -29,6 +29,8 @@ CLASSES = (
     (r"(?:[0-9]+[A-Fa-f]|[A-Fa-f]+[0-9])[0-9A-Fa-f]{18,}", 20, 3.0),
     (r"[A-Za-z0-9+/_=-]{24,}", 24, 4.0),
 )
+# Candidates consist of characters from "+" to "z"; a count is stored as the character "0" plus it.
+_FIRST_CHARACTER, _CHARACTERS, _ZERO = ord("+"), ord("z") - ord("+") + 1, ord("0")
 # Random-looking strings that are no secrets: UUIDs, placeholders and plain numbers or words.
 ALLOWED = (
     r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
@@ -67,37 +69,46 @@ def find_spans(text: Column, kind: str, rank: int, pattern: str, group: int = 0,
 def random_stretch(candidate: Column, window: int, least_bits: float) -> Column:
     """First start and last end of the windows whose entropy reaches ``least_bits``.
 
-    The state carries the sum of c * log2(c) over the counts c of the window's characters. A
-    character that enters or leaves changes one term of it.
+    The state keeps how often each character occurs in the window, and the sum of c * log2(c) over
+    these counts c. A character that enters or leaves changes one count and one term of the sum.
+    The counts are a string with a place for each character and a digit-like code for its count,
+    which Spark updates faster than an array or a map.
     """
-    chars = F.split(candidate, "")
-
     def term(count: Column) -> Column:
         return F.when(count > 0, count * F.log2(count.cast("double"))).otherwise(0.0)
 
-    def count_in(state: Column, char: Column) -> Column:
-        return F.size(F.filter(state["held"], lambda held: held == char))
+    def place(char: Column) -> Column:
+        return F.ascii(char) - (_FIRST_CHARACTER - 1)
+
+    def count_of(counts: Column, char: Column) -> Column:
+        return F.ascii(F.substring(counts, place(char), 1)) - _ZERO
+
+    def with_count(counts: Column, char: Column, count: Column) -> Column:
+        return F.overlay(counts, F.char(count + _ZERO), place(char), 1)
 
     def step(state: Column, char: Column) -> Column:
-        full = F.size(state["held"]) == window
-        gone = F.element_at(state["held"], 1)
-        leaving = count_in(state, gone)
-        entering = count_in(state, char) - (full & (gone == char)).cast("int")
+        full = state["at"] >= window
+        gone = F.substring(state["held"], 1, 1)
+        leaving = count_of(state["counts"], gone)
+        entering = count_of(state["counts"], char) - (full & (gone == char)).cast("int")
         total = (state["sum"] + term(entering + 1) - term(entering)
                  + F.when(full, term(leaving - 1) - term(leaving)).otherwise(0.0))
-        held = F.concat(F.when(full, F.slice(state["held"], 2, window - 1))
-                        .otherwise(state["held"]), F.array(char))
+        stayed = F.when(full, with_count(state["counts"], gone, leaving - 1)).otherwise(
+            state["counts"])
+        held = F.concat(F.when(full, F.substring(state["held"], 2, window - 1))
+                        .otherwise(state["held"]), char)
         at = state["at"] + 1
         hit = (at >= window) & (math.log2(window) - total / window >= least_bits)
         return F.struct(
             at.alias("at"), total.alias("sum"), held.alias("held"),
+            with_count(stayed, char, entering + 1).alias("counts"),
             F.when(hit, F.coalesce(state["first"], at - window)).otherwise(state["first"])
             .alias("first"), F.when(hit, at).otherwise(state["last"]).alias("last"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(0.0).alias("sum"),
-                     F.array().cast("array<string>").alias("held"),
+    start = F.struct(F.lit(0).alias("at"), F.lit(0.0).alias("sum"), F.lit("").alias("held"),
+                     F.lit(chr(_ZERO) * _CHARACTERS).alias("counts"),
                      F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
-    return F.aggregate(chars, start, step, lambda s: F.struct(
+    return F.aggregate(F.split(candidate, ""), start, step, lambda s: F.struct(
         s["first"].alias("first"), s["last"].alias("last")))
 
 
