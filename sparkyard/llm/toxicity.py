@@ -122,27 +122,36 @@ class Chain:
 
 
 def fit_chain(texts: list[str], labels: np.ndarray) -> Chain:
-    """Fit one model per label column, in column order."""
+    """Fit one model per label column, in column order.
+
+    The models behind out-of-fold probabilities choose their features without the fold, too.
+    """
     number: dict[str, int] = {}
     found = [np.array([number.setdefault(w, len(number)) for w in sorted(text_features(text))],
                       np.int64) for text in texts]
-    kept = telling_features(WordRows(found, len(number)), labels)
-    place = np.full(len(number), -1)
-    place[kept] = np.arange(len(kept))
-    rows = WordRows([place[some][place[some] >= 0] for some in found], len(kept))
-    every = list(number)
-    words = [every[i] for i in kept]
+
+    def choose(seen: np.ndarray) -> tuple[np.ndarray, WordRows]:
+        """The features that the ``seen`` rows suggest, and all rows in terms of these."""
+        kept = telling_features(WordRows([found[i] for i in np.flatnonzero(seen)], len(number)),
+                                labels[seen])
+        place = np.full(len(number), -1)
+        place[kept] = np.arange(len(kept))
+        return kept, WordRows([place[some][place[some] >= 0] for some in found], len(kept))
+
     fold = np.arange(len(texts)) % FOLDS
+    kept, rows = choose(fold >= 0)
+    parts = [choose(fold != k)[1] for k in range(FOLDS)]
+    every = list(number)
     extra, models = np.ones((len(texts), 1)), []
     for label in labels.T.astype(float):
         models.append(fit_logistic(rows, extra, label, np.ones(len(texts))))
         unseen = np.zeros(len(texts))
-        for k in range(FOLDS):
-            part = fit_logistic(rows, extra, label, (fold != k).astype(float))
-            chance = _sigmoid(rows.times(part[:rows.width]) + extra @ part[rows.width:])
+        for k, part in enumerate(parts):
+            model = fit_logistic(part, extra, label, (fold != k).astype(float))
+            chance = _sigmoid(part.times(model[:part.width]) + extra @ model[part.width:])
             unseen[fold == k] = chance[fold == k]
         extra = np.column_stack([extra, unseen])
-    return Chain(words, models)
+    return Chain([every[i] for i in kept], models)
 
 
 def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column],
