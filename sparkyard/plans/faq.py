@@ -14,6 +14,7 @@ from sparkyard.operators import loads
 from sparkyard.operators import retrieval as R
 from sparkyard.operators.ordered import exact_quantiles
 from sparkyard.operators.relational import dedupe
+from sparkyard.operators.text_index import build_text_index, search_text_index
 from sparkyard.session import job_dir
 from sparkyard.sources.tables import read_table
 
@@ -77,7 +78,8 @@ def _queries(spark: SparkSession, root: str) -> DataFrame:
 
 def text_search_results(spark: SparkSession, root: str) -> DataFrame:
     answers = _queries(spark, root).select(F.col("question_id").alias("query_id"), F.col("question").alias("text"), "course")
-    hits = R.bm25_search(faq_corpus(spark, root), answers, "doc_id", FIELDS, BOOSTS, K, filter_col="course")
+    index = build_text_index(faq_corpus(spark, root), "doc_id", FIELDS, job_dir(spark, "faq_text_index"), "course")
+    hits = search_text_index(index, answers.withColumnRenamed("course", "part"), BOOSTS, K)
     return hits.select(F.col("query_id").alias("question_id"), "rank", "doc_id", "score")
 
 
