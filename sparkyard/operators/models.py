@@ -121,6 +121,16 @@ def solve(g: np.ndarray, b: np.ndarray, ridge: float = 0.0) -> np.ndarray:
     return np.linalg.pinv(g + ridge * np.eye(len(b)), rcond=1e-12) @ b
 
 
+def solve_free_intercept(g: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """As ``solve`` without penalty, but of several best fits the one with the smallest weights,
+    whatever its intercept: the other columns are centred first."""
+    n, sums = g[0, 0], g[0, 1:]
+    if n == 0:
+        return np.zeros(len(b))
+    w = np.linalg.pinv(g[1:, 1:] - np.outer(sums, sums) / n, rcond=1e-12, hermitian=True) @ (b[1:] - sums * b[0] / n)
+    return np.concatenate([[(b[0] - sums @ w) / n], w])
+
+
 @dataclass
 class LinearModel:
     design: LinearDesign
