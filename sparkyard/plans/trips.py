@@ -21,6 +21,7 @@ from sparkyard.operators import quality
 from sparkyard.operators.file_table import FileTable
 from sparkyard.operators.ordered import exact_quantiles
 from sparkyard.operators.relational import bounded_broadcast, dedupe, top_k
+from sparkyard.operators.sketches import daily_sketches, merge_sketches
 from sparkyard.session import job_dir
 from sparkyard.sources.tables import read_table
 
@@ -184,6 +185,40 @@ def approx_fare_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000
         "service_type", "month", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p95", "p97"])])
 
 
+FARE_FRACTIONS = [0.50, 0.90, 0.95, 0.97]
+
+
+def load_trip_sketches(table: FileTable, spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
+    """Put the sketches of the days from ``start`` to before ``end`` in place of those stored."""
+    cols = ["PULocationID", "DOLocationID", "fare_amount"]
+    bounds = f"{start} 00:00:00", f"{end} 00:00:00"
+    yellow = yellow_between(read_table(spark, root, "yellow_trips"), *bounds).select(
+        F.lit("Yellow").alias("service_type"), F.to_date("tpep_pickup_datetime").alias("day"), *cols)
+    green = green_between(read_table(spark, root, "green_trips"), *bounds).select(
+        F.lit("Green").alias("service_type"), F.to_date(S.from_epoch_nanos("lpep_pickup_datetime")).alias("day"), *cols)
+    pair = F.when(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull(),
+                  F.struct("PULocationID", "DOLocationID"))
+    days = daily_sketches(yellow.unionByName(green), ["service_type", "day"],
+                          {"zones": F.col("PULocationID"), "zone_pairs": pair}, {"fares": F.col("fare_amount")})
+    return table.replace_interval(days, F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+
+
+def trip_sketch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct zones, zone pairs and fare percentiles per service, for every month of
+    the first quarter of 2024 and the whole quarter, from stored daily sketches.
+
+    Each month is loaded once; no trip is read again for the quarter.
+    """
+    table = FileTable(spark, f"{job_dir(spark, 'trip_sketches')}/days", "day")
+    for start, end in (("2024-01-01", "2024-02-01"), ("2024-02-01", "2024-03-01"), ("2024-03-01", "2024-04-01")):
+        days = load_trip_sketches(table, spark, root, start, end)
+    quarter = F.concat(F.year("day"), F.lit("-Q"), F.quarter("day"))
+    periods = days.withColumn("period", F.explode(F.array(F.date_format("day", "yyyy-MM"), quarter)))
+    report = merge_sketches(periods, ["service_type", "period"], ["zones", "zone_pairs"], {"fares": FARE_FRACTIONS})
+    return report.select("service_type", "period", F.col("rows").alias("trips"), "zones", "zone_pairs",
+                         *[F.get("fares", F.lit(i)).alias(f"p{round(100 * q)}") for i, q in enumerate(FARE_FRACTIONS)])
+
+
 def pickup_day_counts(spark: SparkSession, root: str) -> DataFrame:
     """Yellow trips per pickup date, stray dates included."""
     return read_table(spark, root, "yellow_trips").groupBy(
