@@ -67,7 +67,8 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, qs: Sequenc
         return out.drop("_all")
     counts = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
     cum = running_totals(counts, group, [value], ["_c"])
-    sizes = counts.groupBy(*group).agg(F.sum("_c").alias("_n"))
+    # The last running total is the group's size, so the source is not read a second time.
+    sizes = cum.groupBy(*group).agg(F.max("cum__c").alias("_n"))
     j = _renamed_join(cum, sizes, list(group))
     aggs = []
     for q, name in zip(qs, names):

@@ -3,12 +3,13 @@ incremental merge, and a refresh that embeds only changed blocks and retrieves c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkyard.operators import embedding as E
 from sparkyard.operators import loads
 from sparkyard.operators import retrieval as R
+from sparkyard.operators.file_table import FileTable
 from sparkyard.session import job_dir
 from sparkyard.sources import api_pages as A
 from sparkyard.sources.tables import read_table
@@ -73,22 +74,52 @@ def block_parent_attach(spark: SparkSession, root: str) -> DataFrame:
     return out.select("response_id", "position", "block_id", "_page_parent_id", "_page_fetched_at", "_page_request_url")
 
 
+def block_key() -> Column:
+    """A block's key in stored tables; blocks without an id count as one block."""
+    return F.coalesce(F.concat(F.lit("id:"), F.col("block_id")), F.lit("none"))
+
+
+# The columns that tell two versions of a block apart.
+VERSION = ["last_edited_time", "fetched_at", "response_id"]
+
+
+def load_changes(table: FileTable, batch: DataFrame, cursor, changes_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge the rows edited since ``cursor`` into ``table``; only files with a changed block are written again.
+
+    The blocks that are new or have a newer version are stored in ``changes_path``. Returns
+    them, the rows the run kept, and a one-row frame with the next cursor.
+    """
+    columns = ["block_id", "parent_id", "last_edited_time", "content", "fetched_at", "response_id"]
+    recent = batch.filter(F.col("last_edited_time") >= F.lit(cursor))
+    stored = table.matching(recent)
+    merged, kept, next_cursor = loads.cursor_merge(stored, batch.select(*columns), ["block_id"], "last_edited_time",
+                                                   cursor, version_order())
+    if stored is not None:
+        known = stored.select(block_key().alias("_key"), *[F.col(c).alias(f"_{c}") for c in VERSION])
+        same = block_key() == F.col("_key")
+        for c in VERSION:
+            same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+        merged = merged.join(known, same, "left_anti")
+    changed = loads.commit(merged.select(*columns), changes_path)
+    if not changed.isEmpty():
+        table.upsert(changed)
+    return changed, kept, next_cursor
+
+
 def cursor_runs(spark: SparkSession, root: str):
-    """Two incremental runs over the block records; yields (run, target, kept rows, cursor)."""
+    """Two incremental runs over the block records; returns (run, target, kept rows, cursor, changed blocks) of each."""
     records = block_records(spark, root)
-    table = f"{job_dir(spark, 'block_load')}"
+    base = job_dir(spark, "block_load")
+    table = FileTable(spark, f"{base}/blocks", "last_edited_time", [block_key()])
     cursor = spark.createDataFrame([(INITIAL_CURSOR,)], "c string").select(A.parse_iso_utc(F.col("c"))).first()[0]
     batches = [records.filter(F.col("fetched_at") < F.lit(RUN1_FETCHED_BEFORE).cast("timestamp_ntz")), records]
     out = []
     for run, batch in enumerate(batches, start=1):
-        target = loads.read_latest(spark, f"{table}/blocks")
-        merged, kept, next_cursor = loads.cursor_merge(target, batch, ["block_id"], "last_edited_time", cursor,
-                                                       version_order())
-        written = loads.commit(merged.select("block_id", "parent_id", "last_edited_time", "content", "fetched_at",
-                                             "response_id"), f"{table}/blocks")
+        changed, kept, next_cursor = load_changes(table, batch, cursor, f"{base}/changes_{run}")
         cursor = next_cursor.first()[0]
-        loads.commit(spark.createDataFrame([(run, cursor)], "run int, cursor timestamp"), f"{table}/cursor")
-        out.append((run, written, kept, cursor))
+        loads.commit(spark.createDataFrame([(run, cursor)], "run int, cursor timestamp"), f"{base}/cursor")
+        target = table.read()
+        out.append((run, changed if target is None else target, kept, cursor, changed))
     return out
 
 
@@ -101,7 +132,7 @@ def block_cursor_merge(spark: SparkSession, root: str) -> DataFrame:
 def block_cursor_value(spark: SparkSession, root: str) -> DataFrame:
     """The cursor stored after each run."""
     runs = cursor_runs(spark, root)
-    return spark.createDataFrame([(run, cursor) for run, _, _, cursor in runs], "run int, cursor timestamp")
+    return spark.createDataFrame([(run, cursor) for run, _, _, cursor, _ in runs], "run int, cursor timestamp")
 
 
 def block_version_history(spark: SparkSession, root: str) -> DataFrame:
@@ -127,15 +158,11 @@ def knowledge_refresh(spark: SparkSession, root: str, k: int = 2, make_predict_f
     contents joined by a newline in rank order."""
     runs = cursor_runs(spark, root)
     base = job_dir(spark, "knowledge_vectors")
-    vectors = None
-    for _, _, kept, _ in runs:
-        latest = loads.upsert(vectors, _latest_kept(kept), ["block_id"]) if vectors is not None else _latest_kept(kept)
-        changed = latest.join(vectors.select("block_id", "last_edited_time"), ["block_id", "last_edited_time"],
-                              "left_anti") if vectors is not None else latest
-        embedded = changed.select("block_id", "last_edited_time", "content",
-                                  E.embed(F.col("content"), make_predict_fn).alias("vector"))
-        merged = embedded if vectors is None else loads.upsert(vectors, embedded, ["block_id"])
-        vectors = loads.commit(merged, f"{base}/vectors")
+    table = FileTable(spark, f"{base}/vectors", "last_edited_time", [block_key()])
+    for *_, changed in runs:
+        table.upsert(changed.select("block_id", "last_edited_time", "content",
+                                    E.embed(F.col("content"), make_predict_fn).alias("vector")))
+    vectors = table.read()
     questions = read_table(spark, root, "faq_answers").select(
         F.col("question_id").alias("query_id"), E.embed(F.col("question"), make_predict_fn).alias("qvec"))
     hits = R.blocked_top_k(questions, vectors.select(F.col("block_id").alias("doc_id"), F.col("vector").alias("dvec")), k)
@@ -147,11 +174,6 @@ def knowledge_refresh(spark: SparkSession, root: str, k: int = 2, make_predict_f
                       F.array_join(F.transform("h", lambda x: x["content"]), "\n").alias("context"))
 
 
-def _latest_kept(kept: DataFrame) -> DataFrame:
-    from sparkyard.operators.relational import dedupe
-    return dedupe(kept, ["block_id"], version_order()).select("block_id", "last_edited_time", "content")
-
-
 # --- reference SQL (DuckDB, tables registered as views under their names) -----------
 
 API_RESPONSE_RULES_SQL = """
