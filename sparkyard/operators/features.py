@@ -102,9 +102,30 @@ def dummy_catalog(df: DataFrame, fields: Sequence[str] | Mapping[str, str]) -> D
         F.concat_ws("_", "field", "value").alias("dummy"), "field", "value", "rows")
 
 
+def add_dummy_positions(df: DataFrame, catalog: DataFrame, fields: Sequence[str] | Mapping[str, str],
+                        path: str) -> tuple[DataFrame, DataFrame]:
+    """Add ``dummies``, the sorted positions of the row's dummies, for any number of values.
+
+    Returns the rows and the catalogue with each dummy's ``position`` (from 0, by dummy, field
+    and value), stored in ``path``. A row has one number per field that isn't NULL, where
+    ``add_dummies`` has a column for every value.
+    """
+    global_positions(catalog, ["dummy", "field", "value"]).write.parquet(path)
+    numbered = df.sparkSession.read.parquet(path)
+    out, found = df, []
+    for i, (name, column) in enumerate(_field_map(fields).items()):
+        known = numbered.filter(F.col("field") == name).select(F.col("value").alias(f"_value{i}"), F.col("position").alias(f"_at{i}"))
+        out = out.join(known, F.col(column).cast("string") == F.col(f"_value{i}"), "left")
+        found.append(F.col(f"_at{i}"))
+    return out.select(*df.columns, F.array_sort(F.array_compact(F.array(*found))).alias("dummies")), numbered
+
+
 def add_dummies(df: DataFrame, catalog: DataFrame, fields: Sequence[str] | Mapping[str, str] | None = None,
                 limit: int = DUMMY_VALUE_LIMIT) -> tuple[DataFrame, list[str]]:
-    """Add one 0/1 column per catalogue entry; refuses vocabularies above ``limit``."""
+    """Add one 0/1 column per catalogue entry; refuses vocabularies above ``limit``.
+
+    ``add_dummy_positions`` takes vocabularies of any size.
+    """
     fm = _field_map(fields) if fields is not None else {}
     if catalog.limit(limit + 1).count() > limit:
         raise ValueError(f"more than {limit} dummy values")

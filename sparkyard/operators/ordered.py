@@ -9,6 +9,7 @@ the same group are added as an offset. Every window then spans one partition onl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,24 @@ from pyspark.sql import functions as F
 from sparkyard.session import shared_dir
 
 
+# Input that one range partition takes, by the planner's estimate.
+PARTITION_BYTES = 512 * 1024 * 1024
+
+
+def range_partitions(df: DataFrame) -> int:
+    """Range partitions for ``df``: the session's shuffle partitions, or more if the input needs them.
+
+    The planner multiplies the sizes of joined inputs, so their sum is an upper bound here.
+    Inputs of unknown size count as empty.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    sizes = [int(leaf.stats().sizeInBytes()) for leaf in (leaves.apply(i) for i in range(leaves.size()))]
+    read = sum(size for size in sizes if size < 2**62)
+    estimate = min(read, int(plan.stats().sizeInBytes()))
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(estimate / PARTITION_BYTES))
+
+
 def _renamed_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``cols`` with NULL matching NULL; the right side's key columns are dropped."""
     right = right.select(*[F.col(c).alias(f"_rk_{c}") if c in cols else F.col(c) for c in right.columns])
@@ -38,7 +57,7 @@ def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[str], va
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or range_partitions(df)
     ranged = (df.repartitionByRange(n, *[F.col(c) for c in list(group) + list(order)])
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))

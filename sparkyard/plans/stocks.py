@@ -172,12 +172,19 @@ def with_categoricals(f: DataFrame) -> DataFrame:
 
 
 def stock_dummies(spark: SparkSession, root: str) -> DataFrame:
-    """Catalogue of one-hot dummies of the categorical fields, with rows marked by each;
-    the dummy columns are added to the written feature table."""
+    """Catalogue of one-hot dummies of the categorical fields, with rows marked by each.
+
+    The written feature table has a column per dummy, or the positions of each row's dummies
+    when there are too many tickers and months for columns.
+    """
     f = with_categoricals(growth_features(bars(spark, root)))
-    catalog = FE.dummy_catalog(f, DUMMY_FIELDS).cache()
-    wide, _ = FE.add_dummies(f, catalog, DUMMY_FIELDS)
-    loads.commit(wide, f"{job_dir(spark, 'stock_features_dummies')}/features")
+    base = job_dir(spark, "stock_features_dummies")
+    catalog = loads.commit(FE.dummy_catalog(f, DUMMY_FIELDS), f"{base}/values")
+    if catalog.count() <= FE.DUMMY_VALUE_LIMIT:
+        marked, _ = FE.add_dummies(f, catalog, DUMMY_FIELDS)
+    else:
+        marked, catalog = FE.add_dummy_positions(f, catalog, DUMMY_FIELDS, f"{base}/positions")
+    loads.commit(marked, f"{base}/features")
     return catalog.select("dummy", "field", "rows")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from sparkyard.functions import scalars as S
 from sparkyard.operators import quality
 from sparkyard.operators.file_table import FileTable
-from sparkyard.operators.ordered import exact_quantiles
+from sparkyard.operators.ordered import exact_quantiles, range_partitions
 from sparkyard.operators.relational import bounded_broadcast, dedupe, top_k
 from sparkyard.operators.sketches import daily_sketches, merge_sketches
 from sparkyard.session import job_dir
@@ -277,8 +277,7 @@ def write_by_dropoff_date(yellow: DataFrame, path: str, partitions: int | None =
     Range partitioning on (date, vendor) splits a busy day over several tasks while each
     file still covers a contiguous vendor range, so row-group statistics prune well.
     """
-    spark = yellow.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(yellow)
     out = yellow.withColumn("dropoff_date", F.to_date("tpep_dropoff_datetime"))
     (out.repartitionByRange(n, "dropoff_date", "VendorID")
         .sortWithinPartitions("dropoff_date", "VendorID")
