@@ -15,6 +15,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,44 +94,92 @@ def bm25_search(docs: DataFrame, queries: DataFrame, id_col: str, fields: Sequen
 
 # --- vectors ----------------------------------------------------------------------
 
+def block_count(size: Column, small: int, large: int, spread: int = 12) -> Column:
+    """How many blocks to cut ``size`` rows into: small ones until there are ``spread``, then up to large ones.
+
+    Every block is copied to all blocks that it meets, so many small ones would copy too much.
+    """
+    return F.greatest(F.least(F.ceil(size / small), F.lit(spread)), F.ceil(size / large)).cast("int")
+
+
+def deal_groups(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal the groups of ``key`` over all cores, however little data they hold: scoring them takes long.
+
+    Adaptive execution keeps a given number of partitions; else it would merge small ones.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *key)
+
+
+# Scores that a task holds at a time.
+SCORES_AT_ONCE = 1 << 22
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    flat = pc.list_flatten(vectors).to_numpy().astype(np.float64, copy=False)
+    return flat.reshape(len(vectors), -1)
+
+
+def top_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's k highest scores; equal scores go to the earlier column.
+
+    The k-th highest maximum of disjoint sets of columns is a score that k columns reach, so
+    only columns that reach it as well have to be sorted.
+    """
+    sets = scores.shape[1] // 32
+    if sets > k:
+        highest = np.fmax.reduce(scores[:, :32 * sets].reshape(len(scores), 32, sets), axis=1)
+        highest[np.isnan(highest)] = -np.inf
+        least = np.partition(highest, sets - k, axis=1)[:, sets - k, None]
+        row, column = np.divmod(np.flatnonzero(~(scores < least)), scores.shape[1])
+    else:
+        row, column = (x.ravel() for x in np.indices(scores.shape))
+    order = np.lexsort((column, -scores[row, column], row))
+    row, column = row[order], column[order]
+    first = np.searchsorted(row, row)
+    best = np.arange(len(row)) - first < k
+    return row[best], column[best]
+
+
 def _local_top_k(k: int):
-    def fn(key, q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or d.empty:
-            return pd.DataFrame({"query_id": pd.Series(dtype="int64"), "doc_id": pd.Series(dtype="str"),
-                                 "score": pd.Series(dtype="float64")})
-        qm = np.vstack(q["qvec"].to_numpy()).astype(np.float64)
-        dm = np.vstack(d["dvec"].to_numpy()).astype(np.float64)
-        scores = qm @ dm.T
-        doc_ids = d["doc_id"].to_numpy()
-        order_ids = np.argsort(doc_ids, kind="stable")
-        rank_of_id = np.empty(len(doc_ids), dtype=np.int64)
-        rank_of_id[order_ids] = np.arange(len(doc_ids))
-        out_q, out_d, out_s = [], [], []
-        kk = min(k, len(doc_ids))
-        for row, qid in enumerate(q["query_id"].to_numpy()):
-            s = scores[row]
-            idx = np.lexsort((rank_of_id, -s))[:kk]
-            out_q += [qid] * kk
-            out_d += list(doc_ids[idx])
-            out_s += list(s[idx])
-        return pd.DataFrame({"query_id": np.array(out_q, dtype="int64"), "doc_id": out_d, "score": out_s})
+    schema = pa.schema([("query_id", pa.int64()), ("doc_id", pa.string()), ("score", pa.float64())])
+
+    def fn(q: pa.Table, d: pa.Table) -> pa.Table:
+        if not q.num_rows or not d.num_rows:
+            return schema.empty_table()
+        d = d.sort_by("doc_id")
+        qm, dm = _matrix(q["qvec"]), _matrix(d["dvec"])
+        step = max(1, SCORES_AT_ONCE // len(dm))
+        rows, columns, values = [], [], []
+        for start in range(0, len(qm), step):
+            scores = qm[start:start + step] @ dm.T
+            row, column = top_columns(scores, k)
+            rows.append(row + start)
+            columns.append(column)
+            values.append(scores[row, column])
+        return pa.table([q["query_id"].take(pa.array(np.concatenate(rows))),
+                         d["doc_id"].take(pa.array(np.concatenate(columns))),
+                         pa.array(np.concatenate(values))], schema=schema)
     return fn
 
 
 def blocked_top_k(queries: DataFrame, docs: DataFrame, k: int, keys: Sequence[str] = (),
-                  query_block: int = 2048, doc_block: int = 16384) -> DataFrame:
+                  query_block: int = 2048, doc_block: int = 16384, large_query_block: int = 32768) -> DataFrame:
     """Top k documents by dot product per query, among documents sharing the query's key.
 
     ``queries``: ``query_id`` (long), ``qvec`` and the key columns; ``docs``: ``doc_id``
-    (string), ``dvec`` and the key columns. Within a key, queries are hashed into
-    ``ceil(nq / query_block)`` blocks and documents into ``ceil(nd / doc_block)`` blocks;
-    each block pair is one cogroup. Ties go to the smaller doc_id.
+    (string), ``dvec`` and the key columns. Within a key, documents are hashed into
+    ``ceil(nd / doc_block)`` blocks and queries into blocks of ``query_block`` up to
+    ``large_query_block`` rows (always the large ones if there are keys, which spread the
+    work already); each block pair is one cogroup. Ties go to the smaller doc_id.
     """
     keys = list(keys)
+    spread = 1 if keys else 12
     if not keys:
         queries, docs = queries.withColumn("_key", F.lit(0)), docs.withColumn("_key", F.lit(0))
         keys = ["_key"]
-    nq = queries.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / query_block).cast("int").alias("_qb_n"))
+    nq = queries.groupBy(*keys).agg(block_count(F.count(F.lit(1)), query_block, large_query_block, spread).alias("_qb_n"))
     nd = docs.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / doc_block).cast("int").alias("_db_n"))
     blocks = nq.join(nd, keys, "inner")
     q = queries.join(blocks, keys, "inner").select(
@@ -139,7 +189,7 @@ def blocked_top_k(queries: DataFrame, docs: DataFrame, k: int, keys: Sequence[st
         *keys, "doc_id", "dvec", F.pmod(F.xxhash64("doc_id"), F.col("_db_n")).cast("int").alias("_db"),
         F.explode(F.sequence(F.lit(0), F.col("_qb_n") - 1)).alias("_qb"))
     group = [*keys, "_qb", "_db"]
-    local = q.groupBy(*group).cogroup(d.groupBy(*group)).applyInPandas(
+    local = deal_groups(q, group).groupBy(*group).cogroup(deal_groups(d, group).groupBy(*group)).applyInArrow(
         _local_top_k(k), "query_id long, doc_id string, score double")
     unique = local.groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
     return top_k_per_group(unique, ["query_id"], [F.col("score").desc(), F.col("doc_id").asc()], k)

@@ -6,23 +6,35 @@ highest of these weights. From these highest weights alone, whose column is smal
 knows the best score that a block could give. It scores the most promising blocks first; the
 score of the k-th hit found there rules out every block that cannot reach it, and only the
 blocks left are read as well. The hits are those of a search over all postings.
+
+That pays off for a few queries. With many, nearly every block is wanted by some of them, and
+a row for each query and block would outgrow both. Then groups of blocks meet groups of queries,
+and each task keeps only the best hits per query.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sparkyard.functions.text import tokens
 from sparkyard.operators.relational import top_k_per_group
-from sparkyard.operators.retrieval import BM25_B, BM25_K1, field_terms, postings
+from sparkyard.operators.retrieval import BM25_B, BM25_K1, block_count, deal_groups, field_terms, postings
 from sparkyard.session import job_dir
 
 # Mean number of documents in a block: smaller blocks have closer bounds, larger ones fewer rows.
 BLOCK_DOCUMENTS = 8
 
+# Most pairs of a query and a block for which the blocks are ranked one by one.
+RANKED_PAIRS = 500_000
+
 
 def _saved(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
@@ -111,14 +123,91 @@ def remaining_blocks(bounds: DataFrame, first: DataFrame, k: int) -> DataFrame:
         F.col("bound") >= F.col("least") * (1 - 1e-9)).select("query_id", "part", "block")
 
 
+def _best_documents(boosts: Mapping[str, float], k: int, schema: pa.Schema):
+    """The k best documents for each query of a group, among those of a group of blocks."""
+    def find(queries: pa.Table, blocks: pa.Table) -> pa.Table:
+        if not queries.num_rows or not blocks.num_rows:
+            return schema.empty_table()
+        lists = blocks["postings"].combine_chunks()
+        entries = lists.flatten()
+        ids = entries.field("doc_id").dictionary_encode(null_encoding="encode")
+        order = pc.sort_indices(ids.dictionary, null_placement="at_start").to_numpy()
+        documents = ids.dictionary.take(pa.array(order))  # ties go to the smaller id, so to the earlier place
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        fields = blocks["field"].combine_chunks().dictionary_encode()
+        terms = blocks["term"].combine_chunks().dictionary_encode()
+        sizes = lists.value_lengths().to_numpy()
+        term = np.repeat(terms.indices.to_numpy(), sizes)
+        by_term = np.argsort(term, kind="stable")
+        # A cell is a document's score in one field.
+        cell = (np.repeat(fields.indices.to_numpy(), sizes) * len(order) + place[ids.indices.to_numpy()])[by_term]
+        weight = entries.field("weight").to_numpy()[by_term]
+        ends = np.cumsum(np.bincount(term, minlength=len(terms.dictionary)))
+        spans = dict(zip(terms.dictionary.to_pylist(), zip([0, *ends[:-1].tolist()], ends.tolist())))
+        boost = np.array([[boosts.get(f, 1.0)] for f in fields.dictionary.to_pylist()])
+
+        rows, hits, scores = [], [], []
+        for row, asked in enumerate(queries["terms"].to_pylist()):
+            found = [(spans[t["term"]], t["repeats"]) for t in asked if t["term"] in spans]
+            if not found:
+                continue
+            total = np.bincount(np.concatenate([cell[a:b] for (a, b), _ in found]),
+                                np.concatenate([weight[a:b] * n for (a, b), n in found]), boost.size * len(order))
+            score = (total.reshape(boost.size, -1) * boost).max(axis=0)
+            least = np.partition(score, -k)[-k] if len(score) > k else 0.0
+            near = np.flatnonzero((score >= least) & (score > 0))
+            near = near[np.argsort(-score[near], kind="stable")[:k]]
+            rows.append(np.full(len(near), row))
+            hits.append(near)
+            scores.append(score[near])
+        if not rows:
+            return schema.empty_table()
+        return pa.table([queries["query_id"].take(pa.array(np.concatenate(rows))),
+                         documents.take(pa.array(np.concatenate(hits))), pa.array(np.concatenate(scores))],
+                        schema=schema)
+    return find
+
+
+def search_in_groups(index: DataFrame, terms: DataFrame, boosts: Mapping[str, float], k: int) -> DataFrame:
+    """The k best documents of each query by reading the whole index once per large group of queries."""
+    asked = terms.groupBy("query_id", "part").agg(F.array_sort(F.collect_list(F.struct("term", "repeats"))).alias("terms"))
+    asked_groups = asked.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / 65_536).cast("int").alias("query_groups"))
+    block_groups = index.groupBy("part").agg(block_count(F.sum(F.size("postings")), 50_000, 1_000_000).alias("block_groups"))
+    groups = asked_groups.join(block_groups, "part")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    q = asked.join(groups, "part").select(
+        "part", F.pmod(F.xxhash64("query_id"), "query_groups").cast("int").alias("query_group"),
+        every("block_groups").alias("block_group"), "query_id", "terms")
+    b = index.join(groups, "part").select(
+        "part", every("query_groups").alias("query_group"),
+        F.pmod(F.xxhash64("block"), "block_groups").cast("int").alias("block_group"), "field", "term", "postings")
+    doc_id = index.schema["postings"].dataType.elementType["doc_id"].dataType
+    out = T.StructType([T.StructField("query_id", terms.schema["query_id"].dataType), T.StructField("doc_id", doc_id),
+                        T.StructField("score", T.DoubleType())])
+    key = ["part", "query_group", "block_group"]
+    found = deal_groups(q, key).groupBy(*key).cogroup(deal_groups(b, key).groupBy(*key)).applyInArrow(
+        _best_documents(boosts, k, to_arrow_schema(out)), out)
+    return top_k_per_group(found, ["query_id"], [F.col("score").desc(), F.col("doc_id").asc()], k)
+
+
+def ranked_pairs(index: DataFrame, queries: DataFrame) -> int:
+    """Pairs of a query and a block of its partition."""
+    blocks = index.groupBy("part").agg((F.max("block") + 1).alias("blocks"))
+    asked = queries.groupBy("part").agg(F.count(F.lit(1)).alias("queries"))
+    return asked.join(blocks, "part").agg(F.sum(F.col("queries") * F.col("blocks"))).first()[0] or 0
+
+
 def search_text_index(index: DataFrame, queries: DataFrame, boosts: Mapping[str, float], k: int = 5) -> DataFrame:
     """The k best documents per query: ``query_id, rank, doc_id, score``, ties to the smaller id.
 
     ``queries`` has ``query_id``, ``text`` and ``part``; only documents of that partition
     compete. A document scores its best field, multiplied by the field's boost.
     """
-    work = job_dir(queries.sparkSession, "text-search")
     terms = query_terms(queries)
+    if ranked_pairs(index, queries) > RANKED_PAIRS:
+        return search_in_groups(index, terms, boosts, k).select("query_id", "rank", "doc_id", "score")
+    work = job_dir(queries.sparkSession, "text-search")
     bounds = _saved(ranked_blocks(index, terms, boosts), f"{work}/bounds")
     first = _saved(score_blocks(index, terms, bounds.filter(F.col("place") <= k), boosts, k), f"{work}/first")
     rest = score_blocks(index, terms, remaining_blocks(bounds, first, k), boosts, k)

@@ -43,3 +43,15 @@ def test_blocks_that_cannot_reach_the_top_are_not_read(spark, workdir):
     first = X.score_blocks(index, terms, bounds.filter(F.col("place") <= 5), BOOSTS, 5)
     later = bounds.filter(F.col("place") > 5).count()
     assert X.remaining_blocks(bounds, first, 5).count() < later / 2
+
+
+def test_many_queries_find_the_same_without_a_row_per_query_and_block(spark, workdir, monkeypatch):
+    docs, queries = _texts(spark)
+    index = X.build_text_index(docs, "doc_id", FIELDS, f"{workdir}/index", "part")
+    few = {(r.query_id, r["rank"]): (r.doc_id, round(r.score, 9))
+           for r in X.search_text_index(index, queries, BOOSTS, 5).collect()}
+    monkeypatch.setattr(X, "RANKED_PAIRS", 0)
+    monkeypatch.setattr(X, "ranked_blocks", None)  # must not be needed
+    many = {(r.query_id, r["rank"]): (r.doc_id, round(r.score, 9))
+            for r in X.search_text_index(index, queries, BOOSTS, 5).collect()}
+    assert few == many
