@@ -24,20 +24,34 @@ def version_order():
 
 
 class ResponseRoutingError(RuntimeError):
-    """Raised after the routing table is written when some response needs attention."""
+    """Raised after routing table and status are written when some response needs attention."""
 
 
 def routed(spark: SparkSession, root: str) -> DataFrame:
     return A.route_responses(read_table(spark, root, "block_pages"))
 
 
+def route_api_responses(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the routing table of landed responses and, beside it, one row with the run's status:
+    'failed' if any response is an error, else 'succeeded'."""
+    base = job_dir(spark, "api_routing")
+    table = loads.commit(routed(spark, root).select("response_id", "status_code", "action", "reason"), f"{base}/routing")
+    errors = F.count_if(F.col("action") == "error")
+    status = table.agg(F.when(errors > 0, "failed").otherwise("succeeded").alias("status"), errors.alias("errors"))
+    return table, loads.commit(status, f"{base}/run_status")
+
+
 def api_response_routing(spark: SparkSession, root: str) -> DataFrame:
-    """Write the routing table of landed responses; fail afterwards if any is an error."""
-    table = loads.commit(routed(spark, root).select("response_id", "status_code", "action", "reason"),
-                         f"{job_dir(spark, 'api_routing')}/routing")
-    errors = table.filter(F.col("action") == "error").count()
-    if errors:
-        raise ResponseRoutingError(f"{errors} responses with an error status")
+    """The routing table of landed responses, also when it holds errors."""
+    return route_api_responses(spark, root)[0]
+
+
+def require_api_responses(spark: SparkSession, root: str) -> DataFrame:
+    """As ``api_response_routing``, but the job ends in failure if the run's status is 'failed'."""
+    table, status = route_api_responses(spark, root)
+    run = status.first()
+    if run["status"] == "failed":
+        raise ResponseRoutingError(f"{run['errors']} responses with an error status")
     return table
 
 
