@@ -96,6 +96,25 @@ def test_forest_search_laws(spark, sf001):
     assert len(out) == 15 and sum(r["test_rmse"] is not None for r in out) == 5 and sum(r["champion"] for r in out) == 1
 
 
+def _fitted_partitions(monkeypatch):
+    """Rows per partition of every frame that a forest is fitted on from now on."""
+    seen, fit = [], duration.RandomForestRegressor.fit
+
+    def noted(self, rows):
+        seen.append(sorted(r[0] for r in rows.groupBy(F.spark_partition_id()).count().select("count").collect()))
+        return fit(self, rows)
+
+    monkeypatch.setattr(duration.RandomForestRegressor, "fit", noted)
+    return seen
+
+
+def test_forest_search_fits_on_all_cores(spark, sf001, monkeypatch):
+    seen = _fitted_partitions(monkeypatch)
+    duration.duration_forest_search(spark, sf001, trials=2, top=1)
+    assert len(seen) == 3  # two trials and a refit
+    assert all(len(sizes) == 4 and sizes[0] > 0.9 * sizes[-1] for sizes in seen)
+
+
 def test_stock_models(spark, sf001):
     forest = sorted(stocks.stock_direction_forest(spark, sf001, trees=50).collect(), key=lambda r: r["threshold"])
     assert len(forest) == 31
