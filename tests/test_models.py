@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from sparkyard.operators import logistic as LR, models as ML
@@ -115,6 +116,26 @@ def test_forest_search_fits_on_all_cores(spark, sf001, monkeypatch):
     assert all(len(sizes) == 4 and sizes[0] > 0.9 * sizes[-1] for sizes in seen)
 
 
+def test_one_tree_gives_the_predictions_of_every_depth(spark, workdir):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 3)).round(2)
+    y = ((x[:, 0] * x[:, 1] > 0) ^ (rng.random(600) < 0.2)).astype(int)
+    rows = spark.createDataFrame([(Vectors.dense(a), int(b)) for a, b in zip(x, y)], ["features", "y"]).cache()
+    deepest = ML.probability_tree("y", 8).fit(rows)
+    leaves = {r["leaf"]: r["positive"] for r in ML.positive_by_depth(deepest, spark, f"{workdir}/tree").collect()}
+    at = [r["leaf"] for r in deepest.setLeafCol("leaf").transform(rows).select("leaf").collect()]
+    for depth in range(9):
+        alone = [r["prediction"] >= 0.5 for r in ML.probability_tree("y", depth).fit(rows).transform(rows).select("prediction").collect()]
+        assert [bool(leaves[leaf] >> depth & 1) for leaf in at] == alone
+
+
+def test_depth_search_grows_one_tree(spark, sf001, monkeypatch):
+    depths, tree = [], ML.probability_tree
+    monkeypatch.setattr(ML, "probability_tree", lambda label, depth, **k: depths.append(depth) or tree(label, depth, **k))
+    stocks.stock_tree_depth_search(spark, sf001, depths=range(1, 5))
+    assert depths == [4]
+
+
 def test_stock_models(spark, sf001):
     forest = sorted(stocks.stock_direction_forest(spark, sf001, trees=50).collect(), key=lambda r: r["threshold"])
     assert len(forest) == 31
