@@ -116,6 +116,12 @@ def test_forest_search_fits_on_all_cores(spark, sf001, monkeypatch):
     assert all(len(sizes) == 4 and sizes[0] > 0.9 * sizes[-1] for sizes in seen)
 
 
+def test_importance_forest_is_fitted_on_all_cores(spark, sf001, monkeypatch):
+    seen = _fitted_partitions(monkeypatch)
+    duration.forest_importance(spark, sf001)
+    assert [len(sizes) for sizes in seen] == [4] and seen[0][0] > 0.9 * seen[0][-1]
+
+
 def test_one_tree_gives_the_predictions_of_every_depth(spark, workdir):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(600, 3)).round(2)
